@@ -37,15 +37,24 @@ def chart_manifest(stations: DataFrame) -> DataFrame:
                     .alias("page_url")))
 
 
+def chart_cell_arrays(fetches: DataFrame) -> DataFrame:
+    """One row per chart fetch with the texts of its entry cells, in page order."""
+    return fetches.select(
+        "page_url", "station_id", "fetch_id", "fetched_at",
+        fe.year_from_url("page_url").alias("year"),
+        sp.chart_cell_texts(sp.repaired_html("html")).alias("cells"))
+
+
+def explode_cells(cell_arrays: DataFrame) -> DataFrame:
+    return cell_arrays.select("page_url", "station_id", "fetch_id", "year",
+                              F.posexplode("cells").alias("node_pos", "raw_entry"))
+
+
 def chart_cells(chart_pages: DataFrame) -> DataFrame:
     """Raw text of every entry cell of the current fetch of each chart page."""
     cur = sp.current_fetches(
         chart_pages.select("fetch_id", "page_url", "station_id", "fetched_at", "http_status", "html"))
-    return cur.select(
-        "page_url", "station_id", "fetch_id",
-        fe.year_from_url("page_url").alias("year"),
-        F.posexplode(sp.chart_cell_texts(sp.repaired_html("html"))).alias("node_pos", "raw_entry"),
-    )
+    return explode_cells(chart_cell_arrays(cur))
 
 
 def parse_entries(cells: DataFrame, stations: DataFrame, aliases=(), canonical=()) -> DataFrame:
@@ -70,30 +79,40 @@ def parse_entries(cells: DataFrame, stations: DataFrame, aliases=(), canonical=(
                     "track", "slug", F.concat("lyrics_url_base", "slug").alias("text_url")))
 
 
-def quarantine_reason(entries: DataFrame):
+def quarantine_reason():
+    """``no_split`` for an entry without artist and track, else ``no_votes``
+    without votes, else NULL."""
     return (F.when(F.col("artist").isNull(), F.lit("no_split"))
             .when(F.col("votes").isNull(), F.lit("no_votes")))
 
 
-def lyric_texts(lyric_pages: DataFrame, markers: str = ft.ESTONIAN_MARKERS) -> DataFrame:
-    """Cleaned lyrics text blocks of the current fetch of every lyrics page.
+def lyric_block_arrays(fetches: DataFrame) -> DataFrame:
+    """One row per lyrics fetch with its cleaned text blocks, in page order."""
+    blocks = F.transform(sp.styled_table_texts(sp.repaired_html("html")), ft.strip_page_boilerplate)
+    return fetches.select("page_url", "fetch_id", "fetched_at", blocks.alias("blocks"))
+
 
-    A page keeps one row per distinct cleaned text, at its first position.  The
-    de-duplication works on the array of one page inside its row, so it needs
-    no shuffle.
+def explode_blocks(block_arrays: DataFrame, markers: str = ft.ESTONIAN_MARKERS) -> DataFrame:
+    """Text rows of block arrays: one per distinct text of a page, at its first position.
+
+    The de-duplication works on the array of one page inside its row, so it
+    needs no shuffle.
     """
-    cur = sp.current_fetches(
-        lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html"))
-    blocks = F.transform(sp.styled_table_texts(sp.repaired_html("html")), ft.strip_page_boilerplate)
-    exploded = (cur.select("page_url", "fetch_id", blocks.alias("blocks"))
-                .select("page_url", "fetch_id", "blocks",
-                        F.posexplode("blocks").alias("node_pos", "text")))
+    exploded = block_arrays.select("page_url", "fetch_id", "blocks",
+                                   F.posexplode("blocks").alias("node_pos", "text"))
     first = F.array_position("blocks", F.col("text")) == F.col("node_pos") + 1
     return (exploded.filter(first)
             .select("page_url", "fetch_id", "node_pos", "text",
                     ft.language_tag("text", markers).alias("lang")))
 
 
+def lyric_texts(lyric_pages: DataFrame, markers: str = ft.ESTONIAN_MARKERS) -> DataFrame:
+    """Cleaned lyrics text blocks of the current fetch of every lyrics page."""
+    cur = sp.current_fetches(
+        lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html"))
+    return explode_blocks(lyric_block_arrays(cur), markers)
+
+
 def attach_texts(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Songs: every entry with each of its lyrics texts, or once with NULLs.
 
@@ -191,3 +210,58 @@ def repair_page_encoding(chart_pages: DataFrame, lyric_pages: DataFrame) -> Data
     return (both.select("kind", "fetch_id", "html", sp.repaired_html("html").alias("fixed_html"))
             .select("kind", "fetch_id", (F.col("fixed_html") != F.col("html")).alias("repaired"),
                     "fixed_html"))
+
+
+# -- DuckDB statements of the same results over the input tables, used as test oracles --
+
+MANIFEST_SQL = """
+WITH s AS (
+  SELECT station_id, chart_url_base, unnest(generate_series(first_year, last_year)) AS y
+  FROM stations WHERE first_year <= last_year)
+SELECT station_id, CAST(y AS INTEGER) AS year,
+       chart_url_base || lpad(CAST(y AS VARCHAR), 4, '0') AS page_url
+FROM s
+"""
+
+CHART_PAGES_WITHOUT_USABLE_FETCH_SQL = """
+WITH m AS (""" + MANIFEST_SQL + """),
+st AS (
+  SELECT page_url, count(*) AS attempts,
+         max(CASE WHEN http_status = 200 AND html IS NOT NULL THEN 1 ELSE 0 END) AS has_usable,
+         first(http_status ORDER BY fetched_at DESC, fetch_id DESC) AS last_status
+  FROM chart_pages GROUP BY page_url)
+SELECT m.station_id, m.year, m.page_url, coalesce(st.attempts, 0) AS attempts, st.last_status
+FROM m LEFT JOIN st ON m.page_url = st.page_url
+WHERE coalesce(st.has_usable, 0) = 0
+"""
+
+FETCH_OUTCOMES_SQL = """
+WITH b AS (
+  SELECT 'chart' AS kind, page_url, http_status, fetched_at FROM chart_pages
+  UNION ALL
+  SELECT 'lyrics' AS kind, page_url, http_status, fetched_at FROM lyric_pages),
+h AS (
+  SELECT *, CASE WHEN contains(page_url, '://')
+                 THEN lower(regexp_extract(page_url, '://([^/]*)', 1)) END AS host
+  FROM b),
+u AS (SELECT kind, host, page_url, count(*) AS n FROM h GROUP BY kind, host, page_url)
+SELECT h.kind, h.host, h.http_status, count(*) AS fetches, count(DISTINCT h.page_url) AS urls,
+       count(DISTINCT CASE WHEN u.n > 1 THEN h.page_url END) AS refetched,
+       min(h.fetched_at) AS first_at, max(h.fetched_at) AS last_at
+FROM h JOIN u ON h.kind = u.kind AND h.host IS NOT DISTINCT FROM u.host AND h.page_url = u.page_url
+GROUP BY h.kind, h.host, h.http_status
+"""
+
+CHANGED_REFETCHES_SQL = """
+WITH b AS (
+  SELECT 'chart' AS kind, page_url, fetched_at, fetch_id, html FROM chart_pages
+  WHERE http_status = 200 AND html IS NOT NULL
+  UNION ALL
+  SELECT 'lyrics' AS kind, page_url, fetched_at, fetch_id, html FROM lyric_pages
+  WHERE http_status = 200 AND html IS NOT NULL),
+l AS (
+  SELECT *, lag(fetch_id) OVER w AS prev_fetch_id, lag(html) OVER w AS prev_html
+  FROM b WINDOW w AS (PARTITION BY kind, page_url ORDER BY fetched_at, fetch_id))
+SELECT kind, page_url, prev_fetch_id, fetch_id, fetched_at
+FROM l WHERE prev_fetch_id IS NOT NULL AND html <> prev_html
+"""
