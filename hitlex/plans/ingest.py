@@ -46,8 +46,11 @@ def chart_cell_arrays(fetches: DataFrame) -> DataFrame:
 
 
 def explode_cells(cell_arrays: DataFrame) -> DataFrame:
-    return cell_arrays.select("page_url", "station_id", "fetch_id", "year",
-                              F.posexplode("cells").alias("node_pos", "raw_entry"))
+    # The outer explode keeps the optimizer from inferring a filter on the
+    # array and pushing a second evaluation of the page parser below joins.
+    return (cell_arrays.select("page_url", "station_id", "fetch_id", "year",
+                               F.posexplode_outer("cells").alias("node_pos", "raw_entry"))
+            .filter(F.col("node_pos").isNotNull()))
 
 
 def chart_cells(chart_pages: DataFrame) -> DataFrame:
@@ -98,8 +101,9 @@ def explode_blocks(block_arrays: DataFrame, markers: str = ft.ESTONIAN_MARKERS)
     The de-duplication works on the array of one page inside its row, so it
     needs no shuffle.
     """
-    exploded = block_arrays.select("page_url", "fetch_id", "blocks",
-                                   F.posexplode("blocks").alias("node_pos", "text"))
+    exploded = (block_arrays.select("page_url", "fetch_id", "blocks",
+                                    F.posexplode_outer("blocks").alias("node_pos", "text"))
+                .filter(F.col("node_pos").isNotNull()))
     first = F.array_position("blocks", F.col("text")) == F.col("node_pos") + 1
     return (exploded.filter(first)
             .select("page_url", "fetch_id", "node_pos", "text",
