@@ -16,5 +16,5 @@ try:
     from pyspark import cloudpickle as _cloudpickle
 
     _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
-except Exception:  # pragma: no cover - older cloudpickle without by-value support
+except Exception:  # older cloudpickle without by-value support
     pass
