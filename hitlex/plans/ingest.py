@@ -104,7 +104,9 @@ def explode_blocks(block_arrays: DataFrame, markers: str = ft.ESTONIAN_MARKERS)
     exploded = (block_arrays.select("page_url", "fetch_id", "blocks",
                                     F.posexplode_outer("blocks").alias("node_pos", "text"))
                 .filter(F.col("node_pos").isNotNull()))
-    first = F.array_position("blocks", F.col("text")) == F.col("node_pos") + 1
+    # coalesce keeps the optimizer from inferring a NOT NULL filter on the
+    # parsed array, which it would push below joins as a second parse.
+    first = F.coalesce(F.array_position("blocks", F.col("text")), F.lit(0)) == F.col("node_pos") + 1
     return (exploded.filter(first)
             .select("page_url", "fetch_id", "node_pos", "text",
                     ft.language_tag("text", markers).alias("lang")))

@@ -44,11 +44,9 @@ def _styled_table_texts(html: pd.Series) -> pd.Series:
     return html.map(html_dom.styled_table_texts)
 
 
-# Both parsers are marked non-deterministic only so that the optimizer never
-# copies them into inferred filters below joins: each page is parsed once.
-chart_cell_texts = F.pandas_udf(_chart_cell_texts, T.ArrayType(T.StringType())).asNondeterministic()
+chart_cell_texts = F.pandas_udf(_chart_cell_texts, T.ArrayType(T.StringType()))
 chart_cell_texts.__doc__ = "Texts of the entry cells of each chart page, in document order."
-styled_table_texts = F.pandas_udf(_styled_table_texts, T.ArrayType(T.StringType())).asNondeterministic()
+styled_table_texts = F.pandas_udf(_styled_table_texts, T.ArrayType(T.StringType()))
 styled_table_texts.__doc__ = "Texts of the tables that directly follow a style element, in document order."
 
 
