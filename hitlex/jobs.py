@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlex.plans import charts, ingest, lexical
+from hitlex.plans import analysis, charts, ingest, lexical
 from hitlex.session import output_folder
 from hitlex.sources import files
 from hitlex.sources import pages as sp
@@ -374,3 +374,11 @@ def texts_without_tokens(spark, source):
     current = sp.current_fetches(pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html"))
     return lexical.texts_without_tokens(load_texts(spark, source), pages, current.select("fetch_id"),
                                         _read(spark, source, "lyric_tokens"))
+
+
+def morphological_analysis(spark, source, min_support: int = 2):
+    """Analyse every current lyrics text in context with readings learned from
+    the analyser's earlier token rows, backed by the lexicon."""
+    context, forms = analysis.learn_readings(_read(spark, source, "lyric_tokens"))
+    return analysis.analyse_texts(load_texts(spark, source), context, forms,
+                                  _read(spark, source, "lexicon"), min_support)
