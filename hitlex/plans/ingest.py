@@ -190,24 +190,36 @@ def fetch_health(chart_pages: DataFrame, lyric_pages: DataFrame) -> DataFrame:
                  F.max("last_at").alias("last_at")))
 
 
-def refetch_changes(chart_pages: DataFrame, lyric_pages: DataFrame) -> DataFrame:
+def refetch_changes(chart_pages: DataFrame, lyric_pages: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Consecutive usable fetches of a page whose bodies differ.
 
-    Bodies are compared by SHA-256 digest and length, so the window that
-    orders the fetches of a URL carries a few bytes per fetch, not the page.
+    Bodies are compared by SHA-256 digest and length, so no page body is
+    shuffled.  Fetches are ordered in two levels so that a URL fetched very
+    often is not ordered in one task: within each time bucket of a URL, and
+    then across the URL's buckets, where only each bucket's first and last
+    fetch take part.
     """
     both = _both_kinds(chart_pages, lyric_pages,
                        "page_url", "fetched_at", "fetch_id", "http_status", "html")
     narrow = (both.filter(sp.usable(both))
               .select("kind", "page_url", "fetched_at", "fetch_id",
-                      F.sha2("html", 256).alias("digest"), F.length("html").alias("size")))
-    w = Window.partitionBy("kind", "page_url").orderBy("fetched_at", "fetch_id")
-    paired = (narrow.withColumn("prev_fetch_id", F.lag("fetch_id").over(w))
-              .withColumn("prev_digest", F.lag("digest").over(w))
-              .withColumn("prev_size", F.lag("size").over(w)))
-    changed = (F.col("prev_fetch_id").isNotNull()
-               & ((F.col("prev_digest") != F.col("digest")) | (F.col("prev_size") != F.col("size"))))
-    return paired.filter(changed).select("kind", "page_url", "prev_fetch_id", "fetch_id", "fetched_at")
+                      F.struct("fetched_at", "fetch_id", F.sha2("html", 256).alias("digest"),
+                               F.length("html").alias("size")).alias("f"),
+                      F.floor(F.unix_seconds("fetched_at") / bucket_seconds).alias("bucket")))
+    # Pairs inside one bucket.
+    w = Window.partitionBy("kind", "page_url", "bucket").orderBy("fetched_at", "fetch_id")
+    inner = narrow.select("kind", "page_url", F.lag("f").over(w).alias("prev"), "f")
+    # Pairs across buckets: last fetch of the previous non-empty bucket, first of this one.
+    ends = narrow.groupBy("kind", "page_url", "bucket").agg(F.min("f").alias("first"),
+                                                            F.max("f").alias("last"))
+    wb = Window.partitionBy("kind", "page_url").orderBy("bucket")
+    across = ends.select("kind", "page_url", F.lag("last").over(wb).alias("prev"),
+                         F.col("first").alias("f"))
+    pairs = inner.unionByName(across).filter(F.col("prev").isNotNull())
+    changed = ((F.col("prev.digest") != F.col("f.digest")) | (F.col("prev.size") != F.col("f.size")))
+    return pairs.filter(changed).select(
+        "kind", "page_url", F.col("prev.fetch_id").alias("prev_fetch_id"),
+        F.col("f.fetch_id").alias("fetch_id"), F.col("f.fetched_at").alias("fetched_at"))
 
 
 def repair_page_encoding(chart_pages: DataFrame, lyric_pages: DataFrame) -> DataFrame:

@@ -141,11 +141,18 @@ def rank_shift(terms: DataFrame, k: int = 20) -> DataFrame:
 
 
 def lemma_year_trend(terms: DataFrame, k: int = 20) -> DataFrame:
-    """Songs per year of each top lemma, 0 in years where it does not occur."""
-    top = top_terms(terms, k).select("lemma")
-    counts = (terms.join(F.broadcast(top), "lemma", "left_semi")
-              .groupBy("lemma", "year").agg(F.count(F.lit(1)).alias("n")))
-    return complete_grid(counts, "lemma", "year", "n", rows=top, columns=terms.select("year"))
+    """Songs per year of each top lemma, 0 in years where it does not occur.
+
+    One aggregate per lemma, year and verb flag feeds the top list, the year
+    domain and the counts, so the content terms are computed once.
+    """
+    agg = (terms.groupBy("lemma", "year", (F.col("pos_tag") == "verb").alias("is_verb"))
+           .agg(F.count(F.lit(1)).alias("n")))
+    noun_adj = (agg.filter(~F.col("is_verb")).groupBy("lemma").agg(F.sum("n").alias("n")))
+    top = top_k(noun_adj, [F.desc("n"), F.asc("lemma")], k).select("lemma")
+    counts = (agg.join(F.broadcast(top), "lemma", "left_semi")
+              .groupBy("lemma", "year").agg(F.sum("n").alias("n")))
+    return complete_grid(counts, "lemma", "year", "n", rows=top, columns=agg.select("year"))
 
 
 def period_vocabulary_shift(terms: DataFrame, min_n: int = 5, k: int = 50) -> DataFrame:

@@ -163,3 +163,14 @@ def test_station_pair_overlap_matches_pairwise_sets(spark, data_root):
     got = charts.station_pair_overlap(jobs.load_entries(spark, folder)).toPandas()
     assert len(exp) > 0
     assert _canon(got, list(exp.columns)) == _canon(exp, list(exp.columns))
+
+
+def test_lemma_year_trend(spark, sf001, inputs):
+    t = inputs["terms"]
+    counts = t[t.pos_tag != "verb"].groupby("lemma").size().reset_index(name="n")
+    top = counts.sort_values(["n", "lemma"], ascending=[False, True]).head(20).lemma
+    n = t.groupby(["lemma", "year"]).size()
+    exp = pd.DataFrame([(lem, y, int(n.get((lem, y), 0))) for lem in top for y in t.year.unique()],
+                       columns=["lemma", "year", "n"])
+    got = jobs.lemma_year_trend(spark, sf001).toPandas()
+    assert _canon(got, ["lemma", "year", "n"]) == _canon(exp, ["lemma", "year", "n"])
