@@ -382,3 +382,11 @@ def morphological_analysis(spark, source, min_support: int = 2):
     context, forms = analysis.learn_readings(_read(spark, source, "lyric_tokens"))
     return analysis.analyse_texts(load_texts(spark, source), context, forms,
                                   _read(spark, source, "lexicon"), min_support)
+
+
+def lyrics_cleanup_report(spark, source):
+    return ingest.lyrics_cleanup_report(_read(spark, source, "lyric_pages"))
+
+
+def analysis_disagreement(spark, source, k: int = 1000):
+    return lexical.analysis_disagreement(_read(spark, source, "lyric_tokens"), _read(spark, source, "lexicon"), k)

@@ -119,6 +119,35 @@ def lyric_texts(lyric_pages: DataFrame, markers: str = ft.ESTONIAN_MARKERS) -> D
     return explode_blocks(lyric_block_arrays(cur), markers)
 
 
+def lyrics_cleanup_report(lyric_pages: DataFrame) -> DataFrame:
+    """Characters each clean-up cut removes from every text block of the current
+    lyrics fetches, with a flag for cuts that look like lost lyrics.
+
+    The asterisk cut deletes everything before the last ``*``; an asterisk in
+    the lyrics themselves therefore drops text.  ``suspect`` marks blocks where
+    that cut removed more than half of the text left by the comment cut while
+    the indentation cut found nothing.
+    """
+    cur = sp.current_fetches(
+        lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html"))
+    raw = (cur.select("page_url", "fetch_id", sp.styled_table_texts(sp.repaired_html("html")).alias("b"))
+           .select("page_url", "fetch_id", F.posexplode_outer("b").alias("node_pos", "raw"))
+           .filter(F.col("node_pos").isNotNull()))
+    step1 = F.substring_index("raw", "/*", 1)
+    step2 = F.substring_index(step1, "*", -1)
+    step3 = F.regexp_replace(step2, ft.INDENT_PATTERN, "")
+    out = raw.select("page_url", "fetch_id", "node_pos", F.length("raw").alias("raw_chars"),
+                     F.length(step1).alias("_l1"), F.length(step2).alias("_l2"), F.length(step3).alias("text_chars"))
+    return out.select(
+        "page_url", "fetch_id", "node_pos", "raw_chars",
+        (F.col("raw_chars") - F.col("_l1")).alias("comment_cut"),
+        (F.col("_l1") - F.col("_l2")).alias("asterisk_cut"),
+        (F.col("_l2") - F.col("text_chars")).alias("indent_cut"),
+        "text_chars",
+        ((F.col("_l1") - F.col("_l2") > F.col("_l1") / 2) & (F.col("_l2") == F.col("text_chars")))
+        .alias("suspect"))
+
+
 def attach_texts(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Songs: every entry with each of its lyrics texts, or once with NULLs.
 
