@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlex.functions import text as ft
+from hitlex.operators.joins import split_hot_key_join
 from hitlex.operators.rows import complete_grid, keep_first, null_last_key, top_k
 
 SONG_TOKEN_COLUMNS = ("fetch_id", "token_pos", "word", "lemma", "pos_tag", "station_id", "year",
@@ -44,14 +45,17 @@ def link_tokens(tokens: DataFrame, songs: DataFrame, extra=()) -> DataFrame:
     s = (songs.filter(F.col("doc_id").isNotNull())
          .select(F.col("doc_id").alias("fetch_id"), *song_cols))
     t = tokens.select("fetch_id", "token_pos", "word", "lemma", "pos_tag")
-    return t.join(s, "fetch_id", "left").select(*SONG_TOKEN_COLUMNS, *extra)
+    # A text charting many times repeats its tokens per song row; split such fetches.
+    return split_hot_key_join(t, s, "fetch_id", "left").select(*SONG_TOKEN_COLUMNS, *extra)
 
 
 def link_tokens_by_prefix(tokens: DataFrame, songs: DataFrame) -> DataFrame:
     """Tokens joined to songs on the key of the first ten characters of the lyrics.
 
     This is how the analysed tokens were linked originally; texts with equal
-    keys receive each other's tokens (see :func:`prefix_collisions`).
+    keys receive each other's tokens (see :func:`prefix_collisions`).  A key
+    shared by many texts (such as a common first line) multiplies its tokens by
+    its songs, so hot keys are split over several tasks.
     """
     t = tokens.select("fetch_id", "token_pos", ft.prefix_key("text_prefix").alias("prefix_key"),
                       "lemma", "pos_tag")
@@ -59,7 +63,7 @@ def link_tokens_by_prefix(tokens: DataFrame, songs: DataFrame) -> DataFrame:
          .select(ft.prefix_key("text").alias("prefix_key"), "station_id", "year", "rank",
                  "raw_entry", "lang")
          .filter(F.col("prefix_key").isNotNull()))
-    return t.join(s, "prefix_key", "left").select(
+    return split_hot_key_join(t, s, "prefix_key", "left").select(
         "fetch_id", "token_pos", "prefix_key", "lemma", "pos_tag", "station_id", "year", "rank",
         "raw_entry", "lang")
 
