@@ -55,9 +55,9 @@ def explode_cells(cell_arrays: DataFrame) -> DataFrame:
 
 def chart_cells(chart_pages: DataFrame) -> DataFrame:
     """Raw text of every entry cell of the current fetch of each chart page."""
-    cur = sp.current_fetches(
-        chart_pages.select("fetch_id", "page_url", "station_id", "fetched_at", "http_status", "html"))
-    return explode_cells(chart_cell_arrays(cur))
+    pages = chart_pages.select("fetch_id", "page_url", "station_id", "fetched_at", "http_status", "html")
+    parsed = chart_cell_arrays(pages.filter(sp.usable(pages)))
+    return explode_cells(sp.keep_current(parsed, pages))
 
 
 def parse_entries(cells: DataFrame, stations: DataFrame, aliases=(), canonical=()) -> DataFrame:
@@ -114,9 +114,9 @@ def explode_blocks(block_arrays: DataFrame, markers: str = ft.ESTONIAN_MARKERS)
 
 def lyric_texts(lyric_pages: DataFrame, markers: str = ft.ESTONIAN_MARKERS) -> DataFrame:
     """Cleaned lyrics text blocks of the current fetch of every lyrics page."""
-    cur = sp.current_fetches(
-        lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html"))
-    return explode_blocks(lyric_block_arrays(cur), markers)
+    pages = lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html")
+    parsed = lyric_block_arrays(pages.filter(sp.usable(pages)))
+    return explode_blocks(sp.keep_current(parsed, pages), markers)
 
 
 def lyrics_cleanup_report(lyric_pages: DataFrame) -> DataFrame:
@@ -128,9 +128,10 @@ def lyrics_cleanup_report(lyric_pages: DataFrame) -> DataFrame:
     that cut removed more than half of the text left by the comment cut while
     the indentation cut found nothing.
     """
-    cur = sp.current_fetches(
-        lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html"))
-    raw = (cur.select("page_url", "fetch_id", sp.styled_table_texts(sp.repaired_html("html")).alias("b"))
+    pages = lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html")
+    parsed = (pages.filter(sp.usable(pages))
+              .select("page_url", "fetch_id", sp.styled_table_texts(sp.repaired_html("html")).alias("b")))
+    raw = (sp.keep_current(parsed, pages)
            .select("page_url", "fetch_id", F.posexplode_outer("b").alias("node_pos", "raw"))
            .filter(F.col("node_pos").isNotNull()))
     step1 = F.substring_index("raw", "/*", 1)

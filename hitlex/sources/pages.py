@@ -7,9 +7,12 @@ fetch of a URL is its latest usable fetch (status 200 with a page body) by
 
 The winner is chosen on narrow columns only: a grouped ``max`` over
 ``(fetched_at, fetch_id)`` is combined map-side before its shuffle, so a URL
-fetched millions of times costs one row per task.  The page bodies are then
-kept by a semi-join on the unique ``fetch_id``, which adaptive execution turns
-into a broadcast join when the list of winners is small.
+fetched millions of times costs one row per task.
+
+Pages are parsed where they are read, before the current fetch is chosen: the
+join with the winning ids then moves the extracted nodes, which are far smaller
+than the page bodies, and no page body is ever shuffled.  Superseded refetches
+are parsed too, a small share of all fetches.
 """
 
 from __future__ import annotations
@@ -27,13 +30,26 @@ def usable(pages: DataFrame) -> Column:
     return (F.col("http_status") == 200) & F.col("html").isNotNull()
 
 
+def current_ids(pages: DataFrame) -> DataFrame:
+    """``fetch_id`` of the current fetch of every ``page_url`` (one row each)."""
+    good = pages.select("page_url", "fetched_at", "fetch_id", "http_status", "html").filter(usable(pages))
+    return (good.groupBy("page_url")
+            .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
+            .select(F.col("w.fetch_id").alias("fetch_id")))
+
+
 def current_fetches(pages: DataFrame) -> DataFrame:
     """Rows of ``pages`` that are the current fetch of their ``page_url``."""
-    good = pages.filter(usable(pages))
-    winners = (good.groupBy("page_url")
-               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
-               .select(F.col("w.fetch_id").alias("fetch_id")))
-    return good.join(winners, "fetch_id", "left_semi")
+    return pages.filter(usable(pages)).join(current_ids(pages), "fetch_id", "left_semi")
+
+
+def keep_current(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rows of ``parsed`` (one per usable fetch, with ``fetch_id``) of current fetches.
+
+    Winning ids are unique, so an inner join keeps each row at most once; unlike
+    a semi-join it is not pushed below the parser by the optimizer.
+    """
+    return parsed.join(current_ids(pages), "fetch_id")
 
 
 def _chart_cell_texts(html: pd.Series) -> pd.Series:

@@ -67,3 +67,15 @@ def test_token_scan_reads_only_needed_columns(spark, sf001):
 def test_page_bodies_not_read_for_manifest_checks(spark, sf001):
     plan = _plan(jobs.fetch_health(spark, sf001))
     assert "html" not in "".join(re.findall(r"ReadSchema: [^\n]*", plan))
+
+
+@pytest.mark.parametrize("name", ["chart_cells", "load_texts", "load_songs", "lyrics_cleanup_report",
+                                  "content_terms"])
+def test_no_shuffle_carries_page_bodies(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    sections = re.split(r"\n(?=\(\d+\) )", plan)
+    moved = [s for s in sections if re.match(r"\(\d+\) (Exchange|BroadcastExchange)", s)]
+    assert moved
+    for s in moved:
+        inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", s).group(1)
+        assert not re.search(r"\bhtml#", inputs), s
