@@ -135,3 +135,24 @@ def test_strict_fetch_check_fails_on_missing_page(spark, sf001, scratch):
     assert jobs.chart_fetch_check(spark, src).count() == 1
     with pytest.raises(RuntimeError, match="1 chart pages"):
         jobs.chart_fetch_check(spark, src, strict=True)
+
+
+def test_newer_empty_chart_page_replaces_older_entries(spark, scratch):
+    # Invented crawl: the 2001 page was refetched and the newer copy lost its table.
+    import datetime as dt
+
+    t = dt.datetime(2016, 5, 1)
+    full = ("<table><tr><td><table><tr><td>1.</td><td>Mari - Öö (10)</td></tr>"
+            "<tr><td>2.</td><td>Jaan - Sun (5)</td></tr></table></td></tr></table>")
+    src = scratch + "/src"
+    spark.createDataFrame([(1, "s", None, "http://c/?y=", "http://l/", 2000, 2001)], st.STATIONS) \
+        .write.parquet(src + "/stations.parquet")
+    spark.createDataFrame([(1, "http://c/?y=2000", 1, t, 200, full), (2, "http://c/?y=2001", 1, t, 200, full),
+                           (3, "http://c/?y=2001", 1, t + dt.timedelta(days=30), 200, "<p>moved</p>")],
+                          st.CHART_PAGES).write.parquet(src + "/chart_pages.parquet")
+    spark.createDataFrame([], st.LYRIC_PAGES).write.parquet(src + "/lyric_pages.parquet")
+    batch = jobs.load_entries(spark, src)
+    resumed = streams.ingest_resume(spark, src, folder=scratch + "/state")
+    streamed = streams.chart_stream_ingest(spark, src, folder=scratch + "/stream")
+    for df in (batch, resumed, streamed):
+        assert sorted((r.year, r["rank"], r.artist) for r in df.collect()) == [(2000, 1, "Mari"), (2000, 2, "Jaan")]
