@@ -390,3 +390,7 @@ def lyrics_cleanup_report(spark, source):
 
 def analysis_disagreement(spark, source, k: int = 1000):
     return lexical.analysis_disagreement(_read(spark, source, "lyric_tokens"), _read(spark, source, "lexicon"), k)
+
+
+def chart_entry_changes(spark, source):
+    return ingest.chart_entry_changes(_read(spark, source, "chart_pages"))

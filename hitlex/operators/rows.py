@@ -102,3 +102,24 @@ def complete_grid(counts: DataFrame, row_key: str, col_key: str, value: str,
     cond = grid[row_key].eqNullSafe(c["_rk"]) & (grid[col_key] == c["_ck"])
     return (grid.join(c, cond, "left")
             .select(row_key, col_key, F.coalesce("_v", F.lit(fill)).cast("long").alias(value)))
+
+
+def consecutive_pairs(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str,
+                      payload: Column, bucket_seconds: int = 86400) -> DataFrame:
+    """Each row paired with the row before it in ``(time_col, tie_col)`` order
+    within ``keys``: columns ``keys``, ``prev`` and ``cur`` (structs holding the
+    order fields and ``payload``); the first row of a key has no pair.
+
+    Rows are ordered in two levels so a key with very many rows is not ordered
+    in one task: within each time bucket of a key, and then across the key's
+    buckets, where only each bucket's first and last row take part.
+    """
+    rows = df.select(*keys, F.struct(F.col(time_col).alias("t"), F.col(tie_col).alias("id"),
+                                     payload.alias("p")).alias("r"),
+                     F.floor(F.unix_seconds(time_col) / bucket_seconds).alias("_bucket"))
+    inner_w = Window.partitionBy(*keys, "_bucket").orderBy("r.t", "r.id")
+    inner = rows.select(*keys, F.lag("r").over(inner_w).alias("prev"), F.col("r").alias("cur"))
+    ends = rows.groupBy(*keys, "_bucket").agg(F.min("r").alias("first"), F.max("r").alias("last"))
+    outer_w = Window.partitionBy(*keys).orderBy("_bucket")
+    across = ends.select(*keys, F.lag("last").over(outer_w).alias("prev"), F.col("first").alias("cur"))
+    return inner.unionByName(across).filter(F.col("prev").isNotNull())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hitlex.functions import entry as fe
 from hitlex.functions import text as ft
+from hitlex.operators.rows import consecutive_pairs
 from hitlex.sources import pages as sp
 
 
@@ -224,32 +225,43 @@ def refetch_changes(chart_pages: DataFrame, lyric_pages: DataFrame, bucket_secon
     """Consecutive usable fetches of a page whose bodies differ.
 
     Bodies are compared by SHA-256 digest and length, so no page body is
-    shuffled.  Fetches are ordered in two levels so that a URL fetched very
-    often is not ordered in one task: within each time bucket of a URL, and
-    then across the URL's buckets, where only each bucket's first and last
-    fetch take part.
+    shuffled; fetches of a URL are paired per day and across days
+    (:func:`~hitlex.operators.rows.consecutive_pairs`).
     """
     both = _both_kinds(chart_pages, lyric_pages,
                        "page_url", "fetched_at", "fetch_id", "http_status", "html")
-    narrow = (both.filter(sp.usable(both))
-              .select("kind", "page_url", "fetched_at", "fetch_id",
-                      F.struct("fetched_at", "fetch_id", F.sha2("html", 256).alias("digest"),
-                               F.length("html").alias("size")).alias("f"),
-                      F.floor(F.unix_seconds("fetched_at") / bucket_seconds).alias("bucket")))
-    # Pairs inside one bucket.
-    w = Window.partitionBy("kind", "page_url", "bucket").orderBy("fetched_at", "fetch_id")
-    inner = narrow.select("kind", "page_url", F.lag("f").over(w).alias("prev"), "f")
-    # Pairs across buckets: last fetch of the previous non-empty bucket, first of this one.
-    ends = narrow.groupBy("kind", "page_url", "bucket").agg(F.min("f").alias("first"),
-                                                            F.max("f").alias("last"))
-    wb = Window.partitionBy("kind", "page_url").orderBy("bucket")
-    across = ends.select("kind", "page_url", F.lag("last").over(wb).alias("prev"),
-                         F.col("first").alias("f"))
-    pairs = inner.unionByName(across).filter(F.col("prev").isNotNull())
-    changed = ((F.col("prev.digest") != F.col("f.digest")) | (F.col("prev.size") != F.col("f.size")))
+    body = F.struct(F.sha2("html", 256).alias("digest"), F.length("html").alias("size"))
+    pairs = consecutive_pairs(both.filter(sp.usable(both)), ["kind", "page_url"], "fetched_at", "fetch_id",
+                              body, bucket_seconds)
+    changed = (F.col("prev.p.digest") != F.col("cur.p.digest")) | (F.col("prev.p.size") != F.col("cur.p.size"))
     return pairs.filter(changed).select(
-        "kind", "page_url", F.col("prev.fetch_id").alias("prev_fetch_id"),
-        F.col("f.fetch_id").alias("fetch_id"), F.col("f.fetched_at").alias("fetched_at"))
+        "kind", "page_url", F.col("prev.id").alias("prev_fetch_id"), F.col("cur.id").alias("fetch_id"),
+        F.col("cur.t").alias("fetched_at"))
+
+
+def chart_entry_changes(chart_pages: DataFrame) -> DataFrame:
+    """Entries that differ between consecutive usable fetches of a chart page.
+
+    One row per page, fetch pair and rank whose raw entry differs, including
+    ranks present in only one of the two fetches.  Pages are parsed where they
+    are read; only the fetch pairs and their parsed cells are joined.
+    """
+    pages = chart_pages.select("fetch_id", "page_url", "station_id", "fetched_at", "http_status", "html")
+    good = pages.filter(sp.usable(pages))
+    pairs = consecutive_pairs(good, ["page_url"], "fetched_at", "fetch_id", F.col("station_id"))
+    pairs = pairs.select("page_url", F.col("cur.p").alias("station_id"),
+                         F.col("prev.id").alias("prev_fetch_id"), F.col("cur.id").alias("fetch_id"))
+    cells = explode_cells(chart_cell_arrays(good)).select("fetch_id", "node_pos", "raw_entry")
+    before = cells.select(F.col("fetch_id").alias("prev_fetch_id"), "node_pos",
+                          F.col("raw_entry").alias("prev_raw_entry"))
+    old = pairs.join(before, "prev_fetch_id")
+    new = pairs.join(cells, "fetch_id")
+    keys = ["page_url", "station_id", "prev_fetch_id", "fetch_id", "node_pos"]
+    both = old.join(new, keys, "full")
+    return (both.filter(~F.col("prev_raw_entry").eqNullSafe(F.col("raw_entry")))
+            .select("page_url", "station_id", fe.year_from_url("page_url").alias("year"),
+                    (F.col("node_pos") + 1).alias("rank"), "prev_fetch_id", "fetch_id",
+                    "prev_raw_entry", "raw_entry"))
 
 
 def repair_page_encoding(chart_pages: DataFrame, lyric_pages: DataFrame) -> DataFrame:

@@ -72,3 +72,20 @@ def test_current_fetch_prefers_latest_then_larger_id(spark):
             (4, "u", 1, t + dt.timedelta(2), 200, None), (5, "v", 1, t, 404, None)]
     df = spark.createDataFrame(rows, st.CHART_PAGES)
     assert [r.fetch_id for r in current_fetches(df).collect()] == [2]
+
+
+def _chart(*entries):
+    rows = "".join(f"<tr><td>{i + 1}.</td><td>{e}</td></tr>" for i, e in enumerate(entries))
+    return f"<table><tr><td><table>{rows}</table></td></tr></table>"
+
+
+def test_chart_entry_changes(spark):
+    t = dt.datetime(2016, 1, 1)
+    rows = [(1, "http://c/2001", 7, t, 200, _chart("X - A (10)", "Y - B (5)")),
+            (2, "http://c/2001", 7, t + dt.timedelta(days=40), 200, _chart("X - A (10)", "Z - C (7)", "W - D (1)")),
+            (3, "http://c/2001", 7, t + dt.timedelta(days=80), 500, None),
+            (4, "http://c/2001", 7, t + dt.timedelta(days=90), 200, _chart("X - A (10)", "Z - C (7)", "W - D (1)")),
+            (5, "http://c/2002", 7, t, 200, _chart("Q - R (3)"))]
+    got = sorted(tuple(r) for r in ingest.chart_entry_changes(spark.createDataFrame(rows, st.CHART_PAGES)).collect())
+    assert got == [("http://c/2001", 7, 2001, 2, 1, 2, "Y - B (5)", "Z - C (7)"),
+                   ("http://c/2001", 7, 2001, 3, 1, 2, None, "W - D (1)")]
