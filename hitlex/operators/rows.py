@@ -35,9 +35,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence, payload: Seq
                count_as: str | None = None) -> DataFrame:
     """One row per ``keys``: the one with the smallest ``order`` fields.
 
-    ``order`` items are column names or ``(name, Column)`` pairs; NULL sorts
-    first in struct order, so use :func:`null_last_key` fields where NULL must
-    come last.  ``payload`` columns ride along unchanged; ``count_as`` adds the
+    ``order`` items are column names or Columns; NULL sorts first in struct
+    order, so use :func:`null_last_key` fields where NULL must come last.  ``payload`` columns ride along unchanged; ``count_as`` adds the
     number of input rows of the key.
     """
     fields = []

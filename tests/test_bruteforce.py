@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from hitlex import jobs
-from hitlex.plans import charts, lexical
+from hitlex.plans import charts
 
 import reference_impl as ref
 

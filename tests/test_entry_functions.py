@@ -1,6 +1,5 @@
 """Chart entry parsing rules, one raw entry at a time."""
 import pytest
-from pyspark.sql import functions as F
 
 from hitlex.functions import entry as fe
 

@@ -1,5 +1,4 @@
 """Column functions over free text."""
-import pytest
 from pyspark.sql import functions as F
 
 from hitlex.functions import text as ft
