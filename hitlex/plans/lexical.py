@@ -45,8 +45,10 @@ def link_tokens(tokens: DataFrame, songs: DataFrame, extra=()) -> DataFrame:
     s = (songs.filter(F.col("doc_id").isNotNull())
          .select(F.col("doc_id").alias("fetch_id"), *song_cols))
     t = tokens.select("fetch_id", "token_pos", "word", "lemma", "pos_tag")
-    # A text charting many times repeats its tokens per song row; split such fetches.
-    return split_hot_key_join(t, s, "fetch_id", "left").select(*SONG_TOKEN_COLUMNS, *extra)
+    # The song rows of one fetch are the chart appearances of one song, so a fetch
+    # is never hot on both sides; a fetch with very many tokens is split by
+    # adaptive skew-join handling.
+    return t.join(s, "fetch_id", "left").select(*SONG_TOKEN_COLUMNS, *extra)
 
 
 def link_tokens_by_prefix(tokens: DataFrame, songs: DataFrame) -> DataFrame:
