@@ -30,7 +30,7 @@ def votes(raw):
     if not m:
         return None
     v = m.group(0).replace(")", "").strip()
-    return int(v) if re.fullmatch(r"[0-9]+", v) else None
+    return int(v) if re.fullmatch(r"[+-]?[0-9]+", v) else None
 
 
 def title(raw):
