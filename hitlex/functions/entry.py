@@ -107,6 +107,16 @@ def extract_track(title) -> Column:
     return trim_unicode(F.when(title.contains(" - "), F.regexp_extract(title, TRACK_PATTERN, 1)))
 
 
+def fold_diacritics(c, src: str = "öõäü", dst: str = "ooau") -> Column:
+    """Replace each letter of ``src`` by the letter at the same place in ``dst``."""
+    return F.translate(_col(c), src, dst)
+
+
+def text_url(slug, base) -> Column:
+    """Lyrics address of a slug: the lyrics site's base address followed by the slug."""
+    return F.concat(_col(base), _col(slug))
+
+
 def slugify(title) -> Column:
     """URL slug of a title, by the fixed rewrite sequence of the lyrics site."""
     s = trim_unicode(F.lower(_col(title)))

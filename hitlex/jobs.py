@@ -162,10 +162,11 @@ def snapshot_tables(spark, source, folder: str | None = None):
     song_df = ingest.attach_texts(entries, texts).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
-        for name, df in (("entries", entries), ("texts", texts), ("songs", song_df)):
-            path = f"{out}/{name}"
-            files.write_table(df, path)
-            loaded = files.read_stored(spark, path)
+        written = {"entries": entries, "texts": texts, "songs": song_df}
+        files.save_snapshot(written, out)
+        loaded_tables = files.load_snapshot(spark, out, list(written))
+        for name, df in written.items():
+            loaded = loaded_tables[name]
             written_n = df.count()
             loaded_n = loaded.count()
             same = (written_n == loaded_n and df.exceptAll(loaded).isEmpty()

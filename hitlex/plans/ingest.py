@@ -80,7 +80,7 @@ def parse_entries(cells: DataFrame, stations: DataFrame, aliases=(), canonical=(
     bases = stations.select("station_id", "lyrics_url_base")
     return (parsed.join(bases, "station_id", "left")
             .select("station_id", "year", "rank", "votes", "raw_entry", "title", "artist",
-                    "track", "slug", F.concat("lyrics_url_base", "slug").alias("text_url")))
+                    "track", "slug", fe.text_url("slug", "lyrics_url_base").alias("text_url")))
 
 
 def quarantine_reason():

@@ -256,7 +256,8 @@ def corpus_top_lemmas(tokens: DataFrame, lyric_pages: DataFrame, k: int = 100) -
 def approx_lemma_songs(tokens: DataFrame, lyric_pages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct lyrics pages per lemma (HyperLogLog++, ``rsd`` relative error)."""
     keep = F.col("lemma").isNotNull() & (F.col("pos_tag") != "punct")
-    t = tokens.filter(keep).select("lemma", "fetch_id")
+    # One row per lemma and fetch before meeting the pages, combined map-side.
+    t = tokens.filter(keep).select("lemma", "fetch_id").distinct()
     return (t.join(lyric_pages.select("fetch_id", "page_url"), "fetch_id").groupBy("lemma")
             .agg(F.approx_count_distinct("page_url", rsd).alias("songs")))
 

@@ -39,6 +39,17 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
+def save_snapshot(tables: dict[str, DataFrame], folder: str) -> None:
+    """Store each named table under ``folder/<name>``, replacing an earlier snapshot."""
+    for name, df in tables.items():
+        write_table(df, f"{folder.rstrip('/')}/{name}")
+
+
+def load_snapshot(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    """Load the named tables of a snapshot folder."""
+    return {name: read_stored(spark, f"{folder.rstrip('/')}/{name}") for name in names}
+
+
 def write_csv(df: DataFrame, path: str, sep: str) -> None:
     df.write.mode("overwrite").options(**_CSV_COMMON, sep=sep).csv(path)
 

@@ -64,3 +64,10 @@ def test_alias_replaces_first_occurrence_only(spark):
 def test_year_from_url(spark):
     df = spark.createDataFrame([("http://x/?aasta=1999",), ("http://x/?aasta=19x9",), (None,)], "u string")
     assert [r.y for r in df.select(fe.year_from_url("u").alias("y")).collect()] == [1999, None, None]
+
+
+def test_fold_diacritics_and_text_url(spark):
+    df = spark.createDataFrame([("Öö-õäü šž", "http://l/")], "s string, b string")
+    r = df.select(fe.fold_diacritics("s").alias("f"), fe.text_url("s", "b").alias("u")).first()
+    # Only the four lower-case letters fold; upper case, š and ž stay.
+    assert r.f == "Öo-oau šž" and r.u == "http://l/Öö-õäü šž"
