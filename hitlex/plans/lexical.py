@@ -253,21 +253,27 @@ def corpus_top_lemmas(tokens: DataFrame, lyric_pages: DataFrame, k: int = 100) -
     return top_k(counts, [F.desc("n"), F.asc("lemma")], k, position="pos").select("pos", "lemma", "n")
 
 
-def approx_lemma_songs(tokens: DataFrame, lyric_pages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct lyrics pages per lemma (HyperLogLog++, ``rsd`` relative error)."""
+def approx_distinct(c, lg_config_k: int = 16):
+    """Mergeable HLL sketch estimate of distinct values.  Small sets are kept as
+    exact hash lists; large ones have a relative error near 1.04 / 2**(lg_config_k / 2)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
+
+def approx_lemma_songs(tokens: DataFrame, lyric_pages: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct lyrics pages per lemma, from mergeable HLL sketches."""
     keep = F.col("lemma").isNotNull() & (F.col("pos_tag") != "punct")
     # One row per lemma and fetch before meeting the pages, combined map-side.
     t = tokens.filter(keep).select("lemma", "fetch_id").distinct()
     return (t.join(lyric_pages.select("fetch_id", "page_url"), "fetch_id").groupBy("lemma")
-            .agg(F.approx_count_distinct("page_url", rsd).alias("songs")))
+            .agg(approx_distinct("page_url", lg_config_k).alias("songs")))
 
 
-def approx_yearly_vocabulary(song_tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_yearly_vocabulary(song_tokens: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Approximate distinct lemmas and exact token rows per chart year and language."""
     keep = (F.col("year").isNotNull() & F.col("lang").isNotNull() & F.col("lemma").isNotNull()
             & (F.col("pos_tag") != "punct"))
     return (song_tokens.filter(keep).groupBy("year", "lang").agg(
-        F.approx_count_distinct("lemma", rsd).alias("lemmas"),
+        approx_distinct("lemma", lg_config_k).alias("lemmas"),
         F.count(F.lit(1)).alias("tokens")))
 
 
