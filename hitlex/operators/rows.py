@@ -91,6 +91,8 @@ def complete_grid(counts: DataFrame, row_key: str, col_key: str, value: str,
     ``columns`` (default: ``counts``).  The column values (calendar years,
     periods) are a small domain; they are gathered by a scalar subquery into
     one sorted array that each row key explodes, so no cross join is planned.
+    The grids here use chart years, the last four characters of a URL read as
+    an integer, so the array holds at most 11,000 values whatever the data size.
     Row keys match NULL to NULL.
     """
     domain = columns if columns is not None else counts
