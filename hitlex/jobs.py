@@ -182,15 +182,15 @@ def snapshot_tables(spark, source, folder: str | None = None):
 def songs_csv_export(spark, source, folder: str | None = None):
     """Write the song table as semicolon CSV and read it back with the song schema."""
     path = _folder(spark, source, folder, "songs_csv")
-    files.write_songs_csv(load_songs(spark, source), path)
-    return files.read_songs_csv(spark, path, st.SONGS)
+    location = files.write_songs_csv(load_songs(spark, source), path)
+    return files.read_songs_csv(spark, location, st.SONGS)
 
 
 def tokens_csv_export(spark, source, folder: str | None = None):
     """Write the token table as comma CSV and read it back with the token schema."""
     path = _folder(spark, source, folder, "tokens_csv")
-    files.write_tokens_csv(_read(spark, source, "lyric_tokens"), path)
-    return files.read_tokens_csv(spark, path, st.LYRIC_TOKENS)
+    location = files.write_tokens_csv(_read(spark, source, "lyric_tokens"), path)
+    return files.read_tokens_csv(spark, location, st.LYRIC_TOKENS)
 
 
 def dedupe_tokens(spark, source, folder: str | None = None):

@@ -1,4 +1,11 @@
-"""File sinks and sources: Parquet table folders and the CSV hand-off formats.
+"""File sinks and sources: versioned Parquet tables and the CSV hand-off formats.
+
+Stored tables are versioned.  Each write goes to a new ``version-<id>`` folder
+below the table's folder and is then recorded in the table's ``_versions``
+list; readers take the latest recorded version.  Writing a table again
+therefore replaces what readers see without deleting anything, a half-written
+version is never read, and earlier versions stay until the owner of the
+storage prunes them.
 
 Two CSV dialects are supported, both UTF-8 with a header and ``"`` quotes that
 are doubled inside fields:
@@ -13,9 +20,15 @@ A text field equal to the literal ``NA`` reads back as NULL.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VERSIONS = "_versions"
+
 _CSV_COMMON = {
     "header": "true",
     "quote": '"',
@@ -27,12 +40,43 @@ _CSV_COMMON = {
 }
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Store a DataFrame as a Parquet folder, replacing an earlier copy."""
-    df.write.mode("overwrite").parquet(path)
+def _new_version_folder(path: str) -> tuple[str, str]:
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return version, f"{path.rstrip('/')}/version-{version}"
+
+
+def _record_version(spark: SparkSession, path: str, version: str, location: str) -> None:
+    (spark.createDataFrame([(version, location)], "version string, location string").coalesce(1)
+     .write.mode("append").parquet(f"{path.rstrip('/')}/{VERSIONS}"))
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Store a DataFrame as the new current version of the table at ``path``."""
+    version, location = _new_version_folder(path)
+    df.write.mode("errorifexists").parquet(location)
+    _record_version(df.sparkSession, path, version, location)
+    return location
+
+
+def current_location(spark: SparkSession, path: str) -> str:
+    """Folder of the latest recorded version of a stored table."""
+    latest = (spark.read.parquet(f"{path.rstrip('/')}/{VERSIONS}")
+              .orderBy(F.desc("version")).select("location").first())
+    if latest is None:
+        raise FileNotFoundError(f"no version recorded for {path}")
+    return latest["location"]
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current version of a stored table."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(current_location(spark, path))
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """An append-only Parquet folder (logs and records) as written."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -50,8 +94,12 @@ def load_snapshot(spark: SparkSession, folder: str, names) -> dict[str, DataFram
     return {name: read_stored(spark, f"{folder.rstrip('/')}/{name}") for name in names}
 
 
-def write_csv(df: DataFrame, path: str, sep: str) -> None:
-    df.write.mode("overwrite").options(**_CSV_COMMON, sep=sep).csv(path)
+def write_csv(df: DataFrame, path: str, sep: str) -> str:
+    """Write a CSV file set as a new version folder below ``path``; returns that folder."""
+    version, location = _new_version_folder(path)
+    df.write.mode("errorifexists").options(**_CSV_COMMON, sep=sep).csv(location)
+    _record_version(df.sparkSession, path, version, location)
+    return location
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:
@@ -59,16 +107,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str) ->
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
-def write_songs_csv(songs: DataFrame, path: str) -> None:
-    write_csv(songs, path, sep=";")
+def write_songs_csv(songs: DataFrame, path: str) -> str:
+    return write_csv(songs, path, sep=";")
 
 
 def read_songs_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return read_csv(spark, path, schema, sep=";")
 
 
-def write_tokens_csv(tokens: DataFrame, path: str) -> None:
-    write_csv(tokens, path, sep=",")
+def write_tokens_csv(tokens: DataFrame, path: str) -> str:
+    return write_csv(tokens, path, sep=",")
 
 
 def read_tokens_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

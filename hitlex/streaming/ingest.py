@@ -112,7 +112,7 @@ def lyrics_stream_ingest(spark: SparkSession, source: str, folder: str | None =
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None = None,
                    empty_schema: T.StructType | None = None) -> DataFrame:
     try:
-        return files.read_stored(spark, path, schema)
+        return files.read_appended(spark, path, schema)
     except AnalysisException:
         return spark.createDataFrame([], empty_schema or schema)
 

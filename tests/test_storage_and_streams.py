@@ -23,8 +23,8 @@ def _songs_rows(spark):
 
 def test_songs_csv_round_trip(spark, scratch):
     df = _songs_rows(spark)
-    files.write_songs_csv(df, scratch + "/songs_csv")
-    back = files.read_songs_csv(spark, scratch + "/songs_csv", st.SONGS)
+    location = files.write_songs_csv(df, scratch + "/songs_csv")
+    back = files.read_songs_csv(spark, location, st.SONGS)
     got = sorted(back.collect(), key=lambda r: r["rank"])
     exp = sorted(df.collect(), key=lambda r: r["rank"])
     for g, e in zip(got, exp):
@@ -39,8 +39,8 @@ def test_tokens_csv_round_trip(spark, scratch):
     rows = [(1, i, t, w, None if i == 2 else "lemma", "punct") for i, (t, w) in
             enumerate([(" Ilus öö\n", ","), ("a;b", '"'), ("x", "'"), ("  y", "\\")])]
     df = spark.createDataFrame(rows, st.LYRIC_TOKENS)
-    files.write_tokens_csv(df, scratch + "/tok")
-    back = files.read_tokens_csv(spark, scratch + "/tok", st.LYRIC_TOKENS)
+    location = files.write_tokens_csv(df, scratch + "/tok")
+    back = files.read_tokens_csv(spark, location, st.LYRIC_TOKENS)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
@@ -73,7 +73,7 @@ def test_ingest_resume_over_growing_input(spark, sf001, scratch):
     got = streams.ingest_resume(spark, full, folder=state)  # a repeated run changes nothing
     exp = jobs.load_entries(spark, sf001)
     assert got.exceptAll(exp).isEmpty() and exp.exceptAll(got).isEmpty()
-    texts = spark.read.parquet(state + "/texts")
+    texts = files.read_stored(spark, state + "/texts")
     exp_texts = jobs.load_texts(spark, sf001)
     assert texts.exceptAll(exp_texts).isEmpty() and exp_texts.exceptAll(texts).isEmpty()
     applied = spark.read.parquet(state + "/applied")
@@ -122,7 +122,7 @@ def test_lyrics_stream(spark, sf001, scratch):
 
 def test_quarantine_splits_entries(spark, sf001, scratch):
     q = jobs.chart_entry_quarantine(spark, sf001, folder=scratch + "/q")
-    clean = spark.read.parquet(scratch + "/q/entries_clean")
+    clean = files.read_stored(spark, scratch + "/q/entries_clean")
     allx = jobs.load_entries(spark, sf001)
     assert q.count() + clean.count() == allx.count()
     assert clean.filter(F.col("artist").isNull() | F.col("votes").isNull()).count() == 0
@@ -156,3 +156,11 @@ def test_newer_empty_chart_page_replaces_older_entries(spark, scratch):
     streamed = streams.chart_stream_ingest(spark, src, folder=scratch + "/stream")
     for df in (batch, resumed, streamed):
         assert sorted((r.year, r["rank"], r.artist) for r in df.collect()) == [(2000, 1, "Mari"), (2000, 2, "Jaan")]
+
+
+def test_rewriting_a_table_keeps_earlier_versions(spark, scratch):
+    path = scratch + "/table"
+    first = files.write_table(spark.createDataFrame([(1,)], "x int"), path)
+    second = files.write_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert first != second and os.path.isdir(first) and os.path.isdir(second)
+    assert sorted(r.x for r in files.read_stored(spark, path).collect()) == [2, 3]
