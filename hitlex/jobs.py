@@ -45,7 +45,7 @@ def load_song_tokens(spark: SparkSession, source: str, extra=()) -> DataFrame:
 
 
 def load_content_terms(spark: SparkSession, source: str) -> DataFrame:
-    return lexical.content_terms(load_song_tokens(spark, source))
+    return lexical.content_terms_from(_read(spark, source, "lyric_tokens"), load_songs(spark, source))
 
 
 def _folder(spark, source, folder, *parts) -> str:
@@ -320,8 +320,9 @@ def period_vocabulary_shift(spark, source, min_n: int = 5, k: int = 50):
 
 
 def vocabulary_report(spark, source, excluded_titles=(), top: int = 3, bottom: int = 1):
-    vt = lexical.vocabulary_tokens(load_song_tokens(spark, source), excluded_titles=excluded_titles)
-    return lexical.vocabulary_report(vt, top, bottom)
+    lemmas = lexical.vocabulary_lemmas_from(_read(spark, source, "lyric_tokens"), load_songs(spark, source),
+                                            excluded_titles=excluded_titles)
+    return lexical.vocabulary_report(lemmas, top, bottom)
 
 
 def vocabulary_extremes(spark, source, excluded_titles=(), top: int = 3, bottom: int = 1):
@@ -330,9 +331,9 @@ def vocabulary_extremes(spark, source, excluded_titles=(), top: int = 3, bottom:
 
 
 def artist_vocabulary(spark, source, excluded_titles=()):
-    vt = lexical.vocabulary_tokens(load_song_tokens(spark, source, extra=("artist",)),
-                                   excluded_titles=excluded_titles)
-    return lexical.artist_vocabulary(vt)
+    lemmas = lexical.vocabulary_lemmas_from(_read(spark, source, "lyric_tokens"), load_songs(spark, source),
+                                            excluded_titles=excluded_titles, extra=("artist",))
+    return lexical.artist_vocabulary(lemmas)
 
 
 def corpus_top_lemmas(spark, source, k: int = 100):

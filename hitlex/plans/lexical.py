@@ -101,6 +101,27 @@ def content_terms(song_tokens: DataFrame, lang: str = "et") -> DataFrame:
                         ft.study_period("year").alias("period"), "title")
 
 
+def content_terms_from(tokens: DataFrame, songs: DataFrame, lang: str = "et") -> DataFrame:
+    """:func:`content_terms` of the fetch-linked tokens, with the tokens first
+    reduced to the first token of each lemma per fetch.
+
+    All tokens of a fetch meet the same song rows, so the first token by
+    ``(year, rank, station_id, fetch_id, token_pos)`` is always a fetch's
+    first token of the lemma; reducing per fetch before the join (combined
+    map-side) gives the same rows and moves far fewer tokens.
+    """
+    pos = F.col("pos_tag")
+    keep = (~pos.isin("punct", "conj") & ~ft.has_ascii_digit("lemma")
+            & (pos.isin("noun", "verb") | pos.contains("adj")))
+    per_fetch = keep_first(tokens.filter(keep), ["fetch_id", "lemma"], ["token_pos"], ["token_pos", "pos_tag"])
+    s = (songs.filter(F.col("doc_id").isNotNull() & (F.col("lang") == lang))
+         .select(F.col("doc_id").alias("fetch_id"), "station_id", "year", "rank", "raw_entry", "title"))
+    first = keep_first(per_fetch.join(s, "fetch_id"), ["raw_entry", "lemma"],
+                       ["year", "rank", "station_id", "fetch_id", "token_pos"], ["pos_tag", "year", "title"])
+    return first.select("raw_entry", "lemma", "pos_tag", "year",
+                        ft.study_period("year").alias("period"), "title")
+
+
 def term_pos_frequency(terms: DataFrame) -> DataFrame:
     return terms.groupBy("lemma", "pos_tag").agg(F.count(F.lit(1)).alias("n"))
 
@@ -193,6 +214,21 @@ def vocabulary_tokens(song_tokens: DataFrame, lang: str = "et", excluded_titles=
     return song_tokens.filter(keep)
 
 
+def vocabulary_lemmas_from(tokens: DataFrame, songs: DataFrame, lang: str = "et", excluded_titles=(),
+                           extra=()) -> DataFrame:
+    """``(year, title, lemma)`` rows (plus ``extra`` song columns) of the tokens
+    counted for vocabulary sizes, as :func:`vocabulary_tokens` selects them,
+    with tokens reduced to distinct lemmas per fetch before the join; the
+    reports count distinct lemmas, so repeats across fetches do no harm."""
+    keep = (F.col("pos_tag") != "punct") & F.col("lemma").isNotNull() & ~ft.has_ascii_digit("lemma")
+    per_fetch = tokens.filter(keep).select("fetch_id", "lemma").distinct()
+    cond = F.col("doc_id").isNotNull() & (F.col("lang") == lang)
+    if excluded_titles:
+        cond = cond & ~F.col("title").isin(list(excluded_titles))
+    s = songs.filter(cond).select(F.col("doc_id").alias("fetch_id"), "year", "title", *extra)
+    return per_fetch.join(s, "fetch_id").select("year", "title", *extra, "lemma")
+
+
 def _vocab_order(desc: bool = True):
     if desc:
         return [F.desc("vocab_size"), F.asc("year"), F.asc("title")]

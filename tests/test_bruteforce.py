@@ -174,3 +174,26 @@ def test_lemma_year_trend(spark, sf001, inputs):
                        columns=["lemma", "year", "n"])
     got = jobs.lemma_year_trend(spark, sf001).toPandas()
     assert _canon(got, ["lemma", "year", "n"]) == _canon(exp, ["lemma", "year", "n"])
+
+
+def test_artist_vocabulary(spark, sf001, inputs):
+    st = inputs["song_tokens"]
+    keep = ((st.lang == "et") & (st.pos_tag != "punct") & st.lemma.notna()
+            & ~st.lemma.fillna("").str.contains("[0-9]") & st.artist.notna())
+    per_song = st[keep].groupby(["artist", "title"]).lemma.nunique().reset_index(name="vocab")
+    exp = per_song.groupby("artist").agg(songs=("vocab", "size"), mean_vocab=("vocab", "mean"),
+                                         max_vocab=("vocab", "max")).reset_index()
+    got = jobs.artist_vocabulary(spark, sf001).toPandas()
+    cols = ["artist", "songs", "mean_vocab", "max_vocab"]
+    assert _canon(got, cols) == _canon(exp, cols)
+
+
+def test_content_terms_shortcut_equals_definition(spark, sf001):
+    from hitlex.plans import lexical
+    from hitlex.sources.tables import read_table
+
+    tokens = read_table(spark, sf001, "lyric_tokens")
+    songs = jobs.load_songs(spark, sf001)
+    a = lexical.content_terms(lexical.link_tokens(tokens, songs))
+    b = lexical.content_terms_from(tokens, songs)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
