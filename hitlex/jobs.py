@@ -347,7 +347,7 @@ def approx_lemma_songs(spark, source):
 
 
 def approx_yearly_vocabulary(spark, source):
-    return lexical.approx_yearly_vocabulary(load_song_tokens(spark, source))
+    return lexical.approx_yearly_vocabulary_from(_read(spark, source, "lyric_tokens"), load_songs(spark, source))
 
 
 def lexicon_ambiguity(spark, source):

@@ -313,6 +313,17 @@ def approx_yearly_vocabulary(song_tokens: DataFrame, lg_config_k: int = 16) -> D
         F.count(F.lit(1)).alias("tokens")))
 
 
+def approx_yearly_vocabulary_from(tokens: DataFrame, songs: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """:func:`approx_yearly_vocabulary` of the fetch-linked tokens, with tokens
+    counted per fetch and lemma before they meet the songs."""
+    keep = F.col("lemma").isNotNull() & (F.col("pos_tag") != "punct")
+    per_fetch = tokens.filter(keep).groupBy("fetch_id", "lemma").agg(F.count(F.lit(1)).alias("n"))
+    s = (songs.filter(F.col("doc_id").isNotNull() & F.col("year").isNotNull() & F.col("lang").isNotNull())
+         .select(F.col("doc_id").alias("fetch_id"), "year", "lang"))
+    return (per_fetch.join(s, "fetch_id").groupBy("year", "lang").agg(
+        approx_distinct("lemma", lg_config_k).alias("lemmas"), F.sum("n").alias("tokens")))
+
+
 # -- lexicon ----------------------------------------------------------------------
 
 def reduce_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -333,27 +344,37 @@ def lexicon_ambiguity(lexicon: DataFrame) -> DataFrame:
 
 def lexicon_coverage(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per part of speech of the token table: tokens, lexicon-covered tokens and
-    tokens whose analyser reading is one of the lexicon's readings."""
+    tokens whose analyser reading is one of the lexicon's readings.
+
+    Tokens are first counted per distinct (lower-cased word, lemma, tag), so
+    the lexicon joins see one row per reading instead of one per token.
+    """
     forms = lexicon.select(F.col("form").alias("_f")).distinct().withColumn("_cov", F.lit(1))
     readings = (lexicon.select(F.col("form").alias("_rf"), F.col("lemma").alias("_rl"),
                                F.col("pos_tag").alias("_rp")).distinct()
                 .withColumn("_agree", F.lit(1)))
-    t = tokens.select(F.lower("word").alias("lw"), "lemma", "pos_tag")
+    t = (tokens.groupBy(F.lower("word").alias("lw"), "lemma", "pos_tag")
+         .agg(F.count(F.lit(1)).alias("n")))
     j = (t.join(forms, t["lw"] == forms["_f"], "left")
          .join(readings, (F.col("lw") == F.col("_rf")) & (F.col("lemma") == F.col("_rl"))
                & (F.col("pos_tag") == F.col("_rp")), "left"))
     return j.groupBy("pos_tag").agg(
-        F.count(F.lit(1)).alias("tokens"), F.count("_cov").alias("covered"),
-        F.count("_agree").alias("agree"))
+        F.sum("n").alias("tokens"),
+        F.sum(F.when(F.col("_cov").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("covered"),
+        F.sum(F.when(F.col("_agree").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("agree"))
 
 
 def unknown_words(tokens: DataFrame, lexicon: DataFrame, k: int = 1000) -> DataFrame:
-    """The ``k`` most frequent lower-cased words with a letter that the lexicon lacks."""
+    """The ``k`` most frequent lower-cased words with a letter that the lexicon lacks.
+
+    Tokens are counted per word and fetch before the anti-join with the lexicon.
+    """
     forms = lexicon.select(F.col("form").alias("word")).distinct()
-    t = (tokens.select(F.lower("word").alias("word"), "fetch_id")
-         .filter(ft.has_letter("word")))
-    counts = (t.join(forms, "word", "left_anti").groupBy("word")
-              .agg(F.count(F.lit(1)).alias("tokens"), F.count_distinct("fetch_id").alias("fetches")))
+    per_fetch = (tokens.select(F.lower("word").alias("word"), "fetch_id")
+                 .filter(ft.has_letter("word"))
+                 .groupBy("word", "fetch_id").agg(F.count(F.lit(1)).alias("n")))
+    counts = (per_fetch.join(forms, "word", "left_anti").groupBy("word")
+              .agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("fetches")))
     return top_k(counts, [F.desc("tokens"), F.asc("word")], k)
 
 
