@@ -3,9 +3,12 @@
 Stored chart and lyrics pages are messy: cells are left unclosed, markup sits
 inside entries and script text contains tag-like strings.  A browser still
 builds a sensible tree from them, and the selectors below must see that tree.
-The builder runs the standard library tokenizer and applies the few tree rules
-that matter for these pages: void elements, implied end tags of table cells,
-rows, paragraphs and list items, and foster parenting of stray text in tables.
+The builder applies the few tree rules that matter for these pages: void
+elements, implied end tags of table cells, rows, paragraphs and list items, and
+foster parenting of stray text in tables.  Its tokens come from one compiled
+pattern covering plain tags, comments, the doctype and raw-text elements; a page
+holding any other construct is tokenized by the standard library parser instead,
+whose tokens the fast path reproduces exactly.
 
 Only two node selections are needed:
 
@@ -18,6 +21,8 @@ Both return the text content of the matched nodes in document order.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_ELEMENTS = frozenset(
@@ -138,14 +143,83 @@ class _TreeBuilder(HTMLParser):
 
     def close(self):
         super().close()
+        self.finish()
+
+    def finish(self):
         self._pop_through(1)
         self.root.end = len(self.chunks)
 
 
+# Markup the fast tokenizer accepts: start tags with plainly written attributes,
+# end tags, comments and the doctype.  ASCII white space only, as in the
+# standard parser's tag names; anything else sends the page to that parser.
+_WS = "[ \t\n\r\f]"
+_TOKEN = re.compile(
+    "<(?:"
+    "(?P<start>[a-zA-Z][a-zA-Z0-9]*)"
+    f"(?:{_WS}+[a-zA-Z_:][-a-zA-Z0-9_:.]*"
+    f"(?:{_WS}*={_WS}*(?:\"[^\"]*\"|'[^']*'|[^\\s\"'=<>`]+))?)*"
+    f"{_WS}*(?P<selfclose>/?)>"
+    f"|/(?P<end>[a-zA-Z][a-zA-Z0-9]*){_WS}*>"
+    "|!--.*?--\\s*>"
+    "|![dD][oO][cC][tT][yY][pP][eE][^>]*>"
+    ")", re.S)
+# Raw text of script and style runs to the first matching end tag.
+_RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in ("script", "style")}
+START, END, DATA = 0, 1, 2
+
+
+def _fast_tokens(html: str) -> list | None:
+    """Start, end and data tokens of ``html``, or None if it holds markup the
+    pattern does not cover."""
+    out = []
+    i, n = 0, len(html)
+    find = html.find
+    while i < n:
+        j = find("<", i)
+        if j < 0:
+            out.append((DATA, unescape(html[i:])))
+            break
+        if j > i:
+            out.append((DATA, unescape(html[i:j])))
+        m = _TOKEN.match(html, j)
+        if m is None:
+            return None
+        i = m.end()
+        tag = m.group("start")
+        if tag is not None:
+            tag = tag.lower()
+            out.append((START, tag))
+            raw_end = _RAW_END.get(tag)
+            if raw_end is not None and not m.group("selfclose"):
+                close = raw_end.search(html, i)
+                if close is None:
+                    return None
+                if close.start() > i:
+                    out.append((DATA, html[i:close.start()]))
+                out.append((END, tag))
+                i = close.end()
+        elif m.group("end") is not None:
+            out.append((END, m.group("end").lower()))
+    return out
+
+
 def _build(html: str) -> _TreeBuilder:
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    tokens = _fast_tokens(html)
+    if tokens is None:
+        builder.feed(html)
+        builder.close()
+        return builder
+    start, end, data = builder.handle_starttag, builder.handle_endtag, builder.handle_data
+    for kind, value in tokens:
+        if kind == START:
+            start(value, ())
+        elif kind == END:
+            end(value)
+        else:
+            data(value)
+    builder.finish()
     return builder
 
 

@@ -1,4 +1,9 @@
 """Node selection on messy stored pages."""
+from html.parser import HTMLParser
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from hitlex.sources import html_dom
 
 CHART = """<table><tr>
@@ -69,3 +74,71 @@ def test_entities_and_nbsp_decoded():
 def test_null_page():
     assert html_dom.chart_cell_texts(None) is None
     assert html_dom.styled_table_texts(None) is None
+
+
+class _Events(HTMLParser):
+    """Token stream of the standard library parser, self-closing tags as start tags."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.events = []
+
+    def handle_starttag(self, tag, attrs):
+        self.events.append((html_dom.START, tag))
+
+    def handle_startendtag(self, tag, attrs):
+        self.events.append((html_dom.START, tag))
+
+    def handle_endtag(self, tag):
+        self.events.append((html_dom.END, tag))
+
+    def handle_data(self, data):
+        self.events.append((html_dom.DATA, data))
+
+
+def _standard_events(html):
+    parser = _Events()
+    parser.feed(html)
+    parser.close()
+    return parser.events
+
+
+# Fragments of well-formed and broken markup, combined at random.
+FRAGMENTS = [
+    "<td>", "</td>", "<TD class=x>", "<tr>", "</tr >", "<table>", "</table>", "<b>", "</B>",
+    "<br/>", "<br />", "<img src='a>b'>", '<a href="x" id=y>', "<a href=x/>", "<p>", "<li>",
+    "<style>", "</style>", "<style/>", "<script>/* </td> */</script>", "<script>", "</ script>",
+    "<!-- c -->", "<!-- -- >", "<!--", "<!DOCTYPE html>", "<!x>", "<?pi?>", "< td>", "</>",
+    "<td\xa0>", "<a b==c>", "<a\tb='1'\n>", "</td\x0b>", "<", ">", "&amp;", "&", "&#246;",
+    "&auml", "&nbsp;x", "text", " ", "\n", "\xa0", "õäöü", "1.", " - ", "(45)",
+]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+def test_fast_tokens_equal_standard_parser(parts):
+    html = "".join(parts)
+    tokens = html_dom._fast_tokens(html)
+    if tokens is not None:
+        assert tokens == _standard_events(html)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+def test_selection_does_not_depend_on_tokenizer(parts):
+    html = "".join(parts)
+    slow = html_dom._TreeBuilder()
+    slow.feed(html)
+    slow.close()
+    fast = html_dom._build(html)
+    assert [(e.tag, e.prev_tag, e.start, e.end) for e in fast.elements] == \
+        [(e.tag, e.prev_tag, e.start, e.end) for e in slow.elements]
+    assert fast.chunks == slow.chunks
+
+
+def test_unusual_markup_falls_back_to_standard_parser():
+    assert html_dom._fast_tokens("<td>a</td>") is not None
+    assert html_dom._fast_tokens("<td>a < b</td>") is None
+    assert html_dom._fast_tokens("<style>unterminated") is None
+    assert html_dom.chart_cell_texts("<table><tr><td><table><tr><td>1.</td><td>a < b</td></tr>"
+                                     "</table></td></tr></table>") == ["a < b"]
