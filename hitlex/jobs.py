@@ -378,6 +378,12 @@ def texts_without_tokens(spark, source):
                                         _read(spark, source, "lyric_tokens"))
 
 
+def text_prefix_drift(spark, source):
+    """Analysed text prefixes compared with the current lyrics text of their page."""
+    return lexical.text_prefix_drift(_read(spark, source, "lyric_tokens"), _read(spark, source, "lyric_pages"),
+                                     load_texts(spark, source))
+
+
 def morphological_analysis(spark, source, min_support: int = 2):
     """Analyse every current lyrics text in context with readings learned from
     the analyser's earlier token rows, backed by the lexicon."""

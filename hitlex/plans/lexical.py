@@ -448,6 +448,36 @@ def texts_without_tokens(texts: DataFrame, lyric_pages: DataFrame, current: Data
     return no_tokens.unionByName(token_issues)
 
 
+def text_prefix_drift(tokens: DataFrame, lyric_pages: DataFrame, texts: DataFrame,
+                      n: int = 10) -> DataFrame:
+    """Whether each analysed text prefix still starts the current text of its page.
+
+    The analyser stored the first ``n`` characters of the text it analysed.  A
+    page refetched since then may carry other lyrics, and its tokens then
+    describe an outdated text.  One row per analysed ``(fetch_id, text_prefix)``
+    with its token count, the page, the current fetch and the first ``n``
+    characters of the current text's first block, and a status: ``match``,
+    ``drifted``, ``no_current_text`` (the page has no current text) or
+    ``unknown_fetch`` (no lyrics page row has the fetch).
+
+    Tokens are counted per key inside each task before any shuffle; the joins
+    then move one narrow row per analysed fetch.
+    """
+    analysed = tokens.groupBy("fetch_id", "text_prefix").agg(F.count(F.lit(1)).alias("tokens"))
+    pages = lyric_pages.select("fetch_id", "page_url")
+    current = (texts.filter(F.col("node_pos") == 0)
+               .select("page_url", F.col("fetch_id").alias("current_fetch_id"),
+                       F.substring("text", 1, n).alias("current_prefix")))
+    status = (F.when(F.col("page_url").isNull(), F.lit("unknown_fetch"))
+              .when(F.col("current_fetch_id").isNull(), F.lit("no_current_text"))
+              .when(F.col("text_prefix") == F.col("current_prefix"), F.lit("match"))
+              .otherwise(F.lit("drifted")))
+    return (analysed.join(pages, "fetch_id", "left").join(current, "page_url", "left")
+            .select("fetch_id", "page_url", "text_prefix", "tokens", "current_fetch_id",
+                    (F.col("fetch_id") == F.col("current_fetch_id")).alias("analysed_current"),
+                    "current_prefix", status.alias("status")))
+
+
 # -- DuckDB statements of the same results over the input tables, used as test oracles --
 
 # Trimming of Unicode white space, for RE2.

@@ -9,7 +9,7 @@ import pytest
 from hitlex import jobs
 
 PAGE_PARSING = {"chart_cells", "missing_lyrics", "tokenize_texts", "lemmatize_tokens", "texts_without_tokens",
-                "song_tokens", "song_tokens_by_prefix"}
+                "song_tokens", "song_tokens_by_prefix", "text_prefix_drift"}
 NO_PAGES = ["chart_manifest", "chart_fetch_check", "fetch_health", "refetch_changes", "repair_page_encoding",
             "prefix_collisions", "corpus_top_lemmas", "approx_lemma_songs", "lexicon_ambiguity",
             "lexicon_coverage", "unknown_words"]
@@ -70,7 +70,7 @@ def test_page_bodies_not_read_for_manifest_checks(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["chart_cells", "load_texts", "load_songs", "lyrics_cleanup_report",
-                                  "content_terms"])
+                                  "content_terms", "text_prefix_drift"])
 def test_no_shuffle_carries_page_bodies(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     sections = re.split(r"\n(?=\(\d+\) )", plan)
