@@ -43,3 +43,18 @@ def test_context_decides_between_readings(spark):
     assert out == {0: ("Ma", "mina", "other"), 1: ("tee", "tegema", "verb"), 2: (".", ".", "punct"),
                    3: ("See", "see", "other"), 4: ("tee", "tee", "noun"), 5: ("!", "!", "punct"),
                    6: ("Tee", "tee", "noun")}
+
+
+def test_repeated_token_rows_count_once(spark):
+    # Invented tokens: fetch 1 was written three times by an interrupted run.
+    once = [(1, 0, "ma", "mina", "other"), (1, 1, "tee", "tegema", "verb"),
+            (2, 0, "ma", "mina", "other"), (2, 1, "tee", "tee", "noun"),
+            (3, 0, "ma", "mina", "other"), (3, 1, "tee", "tee", "noun")]
+    schema = "fetch_id long, token_pos int, word string, lemma string, pos_tag string"
+    context, forms = analysis.learn_readings(spark.createDataFrame(once + once[:2] * 2, schema))
+    ctx = {(r.form, r.prev_form): (r.lemma, r.pos_tag, r.support) for r in context.collect()}
+    # Counted once per position, the noun reading wins two to one.
+    assert ctx[("tee", "ma")] == ("tee", "noun", 3)
+    assert ctx[("ma", "")] == ("mina", "other", 3)
+    frm = {r.form: (r.lemma, r.pos_tag, r.support) for r in forms.collect()}
+    assert frm["tee"] == ("tee", "noun", 3)
