@@ -384,6 +384,11 @@ def text_prefix_drift(spark, source):
                                      load_texts(spark, source))
 
 
+def analysis_coverage(spark, source):
+    """Per chart year, how many entries have lyrics and how many of those were analysed."""
+    return lexical.analysis_coverage(load_songs(spark, source), _read(spark, source, "lyric_tokens"))
+
+
 def morphological_analysis(spark, source, min_support: int = 2):
     """Analyse every current lyrics text in context with readings learned from
     the analyser's earlier token rows, backed by the lexicon."""

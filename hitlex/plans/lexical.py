@@ -478,6 +478,29 @@ def text_prefix_drift(tokens: DataFrame, lyric_pages: DataFrame, texts: DataFram
                     "current_prefix", status.alias("status")))
 
 
+def analysis_coverage(songs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per chart year: entries, entries with a lyrics text, entries whose text
+    fetch has analyser tokens, and the analysed share of entries with a text.
+
+    An entry is a ``(station_id, year, rank)`` chart position.  Tokens are
+    reduced to one row per fetch inside each task before they meet the songs,
+    so a fetch with very many tokens costs one row per task.
+    """
+    analysed = (tokens.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_n"))
+                .select(F.col("fetch_id").alias("doc_id"), F.lit(True).alias("_analysed")))
+    per_entry = (songs.select("station_id", "year", "rank", "doc_id")
+                 .join(analysed, "doc_id", "left")
+                 .groupBy("station_id", "year", "rank")
+                 .agg(F.max(F.col("doc_id").isNotNull()).alias("has_text"),
+                      F.max(F.coalesce("_analysed", F.lit(False))).alias("analysed")))
+    out = per_entry.groupBy("year").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum(F.col("has_text").cast("long")).alias("with_text"),
+        F.sum(F.col("analysed").cast("long")).alias("analysed"))
+    return out.withColumn("analysed_share",
+                          F.when(F.col("with_text") > 0, F.col("analysed") / F.col("with_text")))
+
+
 # -- DuckDB statements of the same results over the input tables, used as test oracles --
 
 # Trimming of Unicode white space, for RE2.

@@ -1,4 +1,4 @@
-"""Analysed text prefixes against the current lyrics text of each page."""
+"""Analysis checks: analysed text prefixes against current lyrics, and analysed share per chart year."""
 import pandas as pd
 import pytest
 
@@ -65,3 +65,32 @@ def test_matches_plain_python(spark, data_root, name):
     got = sorted((r.fetch_id, r.text_prefix, r.tokens, r.status)
                  for r in jobs.text_prefix_drift(spark, folder).collect())
     assert got == _expected(folder, spark)
+
+
+def test_analysis_coverage_on_built_rows(spark):
+    songs = spark.createDataFrame(
+        [(1, 2000, 1, 10), (1, 2000, 1, 10), (1, 2000, 2, 11), (2, 2000, 1, None),
+         (1, 2001, 1, 12), (1, 2001, 2, None)],
+        "station_id long, year int, rank int, doc_id long")
+    tokens = spark.createDataFrame(
+        [(10, 0, "Aa", "Aa", "aa", "noun"), (10, 0, "Aa", "Aa", "aa", "noun"), (99, 0, "Bb", "Bb", "bb", "noun")],
+        TOKEN_COLS)
+    got = {r.year: (r.entries, r.with_text, r.analysed, r.analysed_share)
+           for r in lexical.analysis_coverage(songs, tokens).collect()}
+    assert got == {2000: (3, 2, 1, 0.5), 2001: (2, 1, 0, 0.0)}
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_analysis_coverage_matches_plain_python(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    songs = jobs.load_songs(spark, folder).select("station_id", "year", "rank", "doc_id").toPandas()
+    fetches = set(pd.read_parquet(f"{folder}/lyric_tokens.parquet", columns=["fetch_id"]).fetch_id)
+    songs["has_text"] = songs.doc_id.notna()
+    songs["analysed"] = songs.doc_id.isin(fetches)
+    per_entry = songs.groupby(["station_id", "year", "rank"], dropna=False)[["has_text", "analysed"]].max()
+    exp = per_entry.groupby(level="year").agg(entries=("has_text", "size"), with_text=("has_text", "sum"),
+                                              analysed=("analysed", "sum"))
+    expected = sorted((int(y), int(r.entries), int(r.with_text), int(r.analysed)) for y, r in exp.iterrows())
+    got = sorted((r.year, r.entries, r.with_text, r.analysed)
+                 for r in jobs.analysis_coverage(spark, folder).collect())
+    assert got == expected

@@ -9,7 +9,8 @@ import pytest
 from hitlex import jobs
 
 PAGE_PARSING = {"chart_cells", "missing_lyrics", "tokenize_texts", "lemmatize_tokens", "texts_without_tokens",
-                "song_tokens", "song_tokens_by_prefix", "text_prefix_drift"}
+                "song_tokens", "song_tokens_by_prefix", "text_prefix_drift",
+                "analysis_coverage"}
 NO_PAGES = ["chart_manifest", "chart_fetch_check", "fetch_health", "refetch_changes", "repair_page_encoding",
             "prefix_collisions", "corpus_top_lemmas", "approx_lemma_songs", "lexicon_ambiguity",
             "lexicon_coverage", "unknown_words"]
