@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hitlex.functions import text as ft
 from hitlex.operators.joins import split_hot_key_join
 from hitlex.operators.rows import complete_grid, keep_first, null_last_key, top_k
+from hitlex.session import work_root
 
 SONG_TOKEN_COLUMNS = ("fetch_id", "token_pos", "word", "lemma", "pos_tag", "station_id", "year",
                       "rank", "raw_entry", "title", "lang")
@@ -171,10 +172,14 @@ def lemma_year_trend(terms: DataFrame, k: int = 20) -> DataFrame:
     """Songs per year of each top lemma, 0 in years where it does not occur.
 
     One aggregate per lemma, year and verb flag feeds the top list, the year
-    domain and the counts, so the content terms are computed once.
+    domain and the counts.  The domain is read by a scalar subquery, which
+    adaptive execution may plan differently from the main query and so
+    recompute the content terms; the aggregate (one row per lemma, year and
+    flag) is therefore checkpointed to the shared checkpoint folder first.
     """
+    work_root(terms.sparkSession)  # makes sure a checkpoint folder is set
     agg = (terms.groupBy("lemma", "year", (F.col("pos_tag") == "verb").alias("is_verb"))
-           .agg(F.count(F.lit(1)).alias("n")))
+           .agg(F.count(F.lit(1)).alias("n"))).checkpoint()
     noun_adj = (agg.filter(~F.col("is_verb")).groupBy("lemma").agg(F.sum("n").alias("n")))
     top = top_k(noun_adj, [F.desc("n"), F.asc("lemma")], k).select("lemma")
     counts = (agg.join(F.broadcast(top), "lemma", "left_semi")
