@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitlex.session import work_root
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -95,6 +97,12 @@ def complete_grid(counts: DataFrame, row_key: str, col_key: str, value: str,
     an integer, so the array holds at most 11,000 values whatever the data size.
     Row keys match NULL to NULL.
     """
+    if columns is None:
+        # The counts feed both the subquery and the join.  Adaptive execution
+        # may plan the two differently and recompute the counts' whole input,
+        # so they are checkpointed to the shared checkpoint folder once.
+        work_root(counts.sparkSession)
+        counts = counts.checkpoint()
     domain = columns if columns is not None else counts
     values = domain.agg(F.sort_array(F.collect_set(col_key))).scalar()
     keys = (rows if rows is not None else counts.select(row_key)).distinct()
