@@ -29,15 +29,21 @@ HOMOGLYPHS = str.maketrans("аеорсухіјѕԁкмнтвοανικρτυχ",
 SUBSTITUTES = str.maketrans("013457@$", "oieastas")
 _MIXED = re.compile(r"[0-9@$]*[^\W\d_][^\W_@$]*[0-9@$][\w@$]*|[0-9@$]+[^\W\d_]\w*")
 _GAPS = re.compile(r"[\W_]+")
+_DIGITS = re.compile(r"[0-9@$]")
+_FOREIGN = re.compile("[\u0370-\u052f\u2000-\u206f\u3000-\u303f]")
+_BLANKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 # Harmless phrases around words that are also insults.
 EXCEPTIONS = ("trash can", "trash bag", "clown fish", "circus clown", "pond scum", "soap scum")
 
 
 def fold(text: str) -> str:
-    """A text's words in folded form, each with one blank before and after it."""
-    text = text.lower().translate(HOMOGLYPHS)
-    text = _MIXED.sub(lambda m: m[0].translate(SUBSTITUTES), text)
-    return f" {_GAPS.sub(' ', text).strip()} "
+    """A text's words in folded form, with blanks before and after each."""
+    text = text.lower()
+    if _FOREIGN.search(text):
+        text = _GAPS.sub(lambda m: m[0] if "@" in m[0] or "$" in m[0] else " ", text.translate(HOMOGLYPHS))
+    if _DIGITS.search(text):
+        text = _MIXED.sub(lambda m: m[0].translate(SUBSTITUTES), text)
+    return f" {text.encode().translate(_BLANKS).decode()} "
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ def measures(matcher: ahocorasick.Automaton, text: str) -> tuple[float, float]:
         for start in [s for s in hits if a <= s < b] if len(excused) < 50 else range(a, b):
             hits.pop(start, None)
     total = sum(hits.values())
-    return float(np.log1p(total)), float(np.log1p(100 * total / max(1, text.count(" ") - 1)))
+    return float(np.log1p(total)), float(np.log1p(100 * total / max(1, len(text.split()))))
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, entries: int = 5000) -> Lexicon:
