@@ -164,3 +164,10 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int, words: int) -> Da
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: five-word shingles, three quarters alike."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``docs`` without near duplicates of a document with a smaller id; all their columns stay."""
+    groups = near_duplicate_groups(docs)
+    copies = saved(groups.where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct())
+    return docs.join(small_side(copies), docs["doc_id"] == copies["copy"], "left_anti")

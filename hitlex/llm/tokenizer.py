@@ -226,3 +226,8 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
     coded = encode_texts(table(spark, folder, "documents"), load_ranks(tokenizer_folder))
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The token ids of all rows of ``docs``: ``(doc_id, n_tokens, ids)``, ids as little-endian 32-bit integers."""
+    return encode_texts(docs, load_ranks()).select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
