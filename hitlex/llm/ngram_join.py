@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from hitlex.llm.common import components, saved, small_side, table
 from hitlex.llm.wordhash import mix, shingles, word_hashes
 
-COUNTER_BITS = 20
+COUNTER_BITS = 18
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
@@ -60,24 +60,31 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
     sets = saved(sized.where("n > 0 and doc_id is not null").groupBy("n", "content", "grp")
                  .agg(F.min("doc_id").alias("doc")))
     heads = saved(sets.groupBy("grp").agg(F.min("doc").alias("head"), F.count("*").alias("members")))
+    spare = saved(sized.where("n > 0 and doc_id is not null").select("doc_id").distinct()
+                  .join(heads, F.col("doc_id") == F.col("head"), "left_anti"))
 
-    lists = _shared_prefixes(profile.where("n > 0 and doc_id is not null"), percent)
-    to_pivot = lists.where(_may_link("n", "pos", "pivot.n", "pivot.pos", percent)).select(
-        "grp", F.col("pivot.grp").alias("other")).where("grp <> other").distinct()
+    lists = _shared_prefixes(profile.where("n > 0").join(small_side(spare), "doc_id", "left_anti"), percent)
     head = heads.select("grp", "head")
-    pairs = (to_pivot.join(head, "grp").join(head.toDF("other", "other_head"), "other")
-             .select(F.col("head").alias("a"), F.col("other_head").alias("b"))
+    to_pivot = lists.where("pivot is not null").groupBy("grp", "n", "pivot", "pivot_n").agg(
+        F.count("*").alias("shared")).where(_enough("n", "pivot_n", percent))
+    pairs = (to_pivot.join(head, "grp").join(head.toDF("pivot", "pivot_head"), "pivot")
+             .select(F.col("head").alias("a"), F.col("pivot_head").alias("b"))
              .union(sets.join(heads.where("members > 1"), "grp").where("doc <> head").select("doc", "head")))
     links = _verified(docs, pairs, percent, words)
     known = _labels(sets, links)
 
-    members = saved(lists.select("token", "grp", "n", "pos").distinct()
+    # Lists whose members are not all connected: the members outside the usual component meet all others.
+    label = saved(known.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high")))
+    split = saved(lists.join(small_side(label), "grp").groupBy("token").agg(
+        F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("token"))
+    members = saved(lists.join(small_side(split), "token", "left_semi").select("token", "grp", "n", "pos")
                     .join(known.select("grp", "doc", "label"), "grp"))
-    usual = members.groupBy("token").agg(F.mode("label", True).alias("usual"), F.min("label").alias("low"),
-                                         F.max("label").alias("high")).where("low <> high").select("token", "usual")
-    mixed = saved(members.join(usual, "token"))
-    rare = mixed.where("label <> usual").select("token", *(F.col(c).alias(f"{c}_") for c in ("doc", "label", "n", "pos")))
-    rest = (mixed.join(rare, "token").where("label <> label_").where(_may_link("n", "pos", "n_", "pos_", percent))
+    usual = members.groupBy("token").agg(F.mode("label", True).alias("usual"))
+    rare = members.join(usual, "token").where("label <> usual").select(
+        "token", *(F.col(c).alias(f"{c}_") for c in ("doc", "label", "n", "pos")))
+    rest = (members.join(rare, "token").where("label <> label_").groupBy("doc", "n", "doc_", "n_").agg(
+        F.count("*").alias("shared"), F.max(_may_link("n", "pos", "n_", "pos_", percent)).alias("near"))
+            .where("near").where(_enough("n", "n_", percent))
             .select(F.least("doc", "doc_").alias("a"), F.greatest("doc", "doc_").alias("b")))
     more = _verified(docs, rest, percent, words)
     final = _labels(sets, saved(links.union(more)))
@@ -95,10 +102,15 @@ def _count_shingles(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for w in word_hashes(batch["text"]):
                 np.add.at(found, (shingles(w, words) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["counts"])
+        filled = np.flatnonzero(found)
+        for at in range(0, len(filled), 10_000):
+            part = filled[at:at + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found[part])], ["counter", "n"])
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
-    return parts.treeAggregate(np.zeros(size, np.int64), np.add, np.add, depth=2)
+    total = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counters = np.zeros(size, np.int64)
+    counters[total["counter"].to_numpy()] = total["n"].to_numpy()
+    return counters
 
 
 def _profile(found: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[int, int, int, float, np.ndarray]:
@@ -119,13 +131,21 @@ def _may_link(n: str, pos: str, other_n: str, other_pos: str, percent: int) -> F
     return F.expr(f"{100 + percent} * least({n} - {pos}, {other_n} - {other_pos}) >= {percent} * ({n} + {other_n})")
 
 
+def _enough(n: str, other_n: str, percent: int) -> F.Column:
+    """Whether two sets with ``shared`` common prefix shingles can reach the threshold with all that follow the prefixes."""
+    rest = f"({percent} * greatest({n}, {other_n}) + 99) div 100 - 1"
+    return F.expr(f"{100 + percent} * (shared + {rest}) >= {percent} * ({n} + {other_n})")
+
+
 def _shared_prefixes(profile: DataFrame, percent: int) -> DataFrame:
-    """Prefix shingles found in several groups: each group of a shingle's list, with the pivot of that list."""
+    """Prefix shingles found in several groups: each group of a shingle's list, with the pivot if they may link."""
     tokens = profile.select("grp", "n", "weight", F.posexplode("prefix").alias("pos", "token"))
     same = Window.partitionBy("token").orderBy(F.desc("weight"), "grp")
     ranked = tokens.withColumns({
-        "pivot": F.first(F.struct("grp", "n", "pos")).over(same), "next": F.lead("grp").over(same)})
-    return saved(ranked.where("grp <> pivot.grp or next <> grp").select("token", "grp", "n", "pos", "pivot"))
+        "first": F.first(F.struct("grp", "n", "pos")).over(same), "next": F.lead("grp").over(same)})
+    pivot = F.when((F.col("grp") != F.col("first.grp")) & _may_link("n", "pos", "first.n", "first.pos", percent), F.col("first.grp"))
+    return saved(ranked.where("grp <> first.grp or next <> grp").select(
+        "token", "grp", "n", "pos", pivot.alias("pivot"), F.when(pivot.isNotNull(), F.col("first.n")).alias("pivot_n")))
 
 
 def _labels(sets: DataFrame, links: DataFrame) -> DataFrame:
