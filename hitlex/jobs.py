@@ -389,20 +389,20 @@ def analysis_coverage(spark, source):
     return lexical.analysis_coverage(load_songs(spark, source), _read(spark, source, "lyric_tokens"))
 
 
-def morphological_analysis(spark, source, min_support: int = 2):
+def morphological_analysis(spark, source):
     """Analyse every current lyrics text in context with readings learned from
     the analyser's earlier token rows, backed by the lexicon."""
     context, forms = analysis.learn_readings(_read(spark, source, "lyric_tokens"))
     return analysis.analyse_texts(load_texts(spark, source), context, forms,
-                                  _read(spark, source, "lexicon"), min_support)
+                                  _read(spark, source, "lexicon"))
 
 
 def lyrics_cleanup_report(spark, source):
     return ingest.lyrics_cleanup_report(_read(spark, source, "lyric_pages"))
 
 
-def analysis_disagreement(spark, source, k: int = 1000):
-    return lexical.analysis_disagreement(_read(spark, source, "lyric_tokens"), _read(spark, source, "lexicon"), k)
+def analysis_disagreement(spark, source):
+    return lexical.analysis_disagreement(_read(spark, source, "lyric_tokens"), _read(spark, source, "lexicon"))
 
 
 def chart_entry_changes(spark, source):

@@ -58,7 +58,7 @@ def chart_cells(chart_pages: DataFrame) -> DataFrame:
     """Raw text of every entry cell of the current fetch of each chart page."""
     pages = chart_pages.select("fetch_id", "page_url", "station_id", "fetched_at", "http_status", "html")
     parsed = chart_cell_arrays(pages.filter(sp.usable(pages)))
-    return explode_cells(sp.keep_current(parsed, pages))
+    return explode_cells(sp.keep_current(parsed))
 
 
 def parse_entries(cells: DataFrame, stations: DataFrame, aliases=(), canonical=()) -> DataFrame:
@@ -117,7 +117,7 @@ def lyric_texts(lyric_pages: DataFrame, markers: str = ft.ESTONIAN_MARKERS) -> D
     """Cleaned lyrics text blocks of the current fetch of every lyrics page."""
     pages = lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html")
     parsed = lyric_block_arrays(pages.filter(sp.usable(pages)))
-    return explode_blocks(sp.keep_current(parsed, pages), markers)
+    return explode_blocks(sp.keep_current(parsed), markers)
 
 
 def lyrics_cleanup_report(lyric_pages: DataFrame) -> DataFrame:
@@ -131,8 +131,8 @@ def lyrics_cleanup_report(lyric_pages: DataFrame) -> DataFrame:
     """
     pages = lyric_pages.select("fetch_id", "page_url", "fetched_at", "http_status", "html")
     parsed = (pages.filter(sp.usable(pages))
-              .select("page_url", "fetch_id", sp.styled_table_texts(sp.repaired_html("html")).alias("b")))
-    raw = (sp.keep_current(parsed, pages)
+              .select("page_url", "fetch_id", "fetched_at", sp.styled_table_texts(sp.repaired_html("html")).alias("b")))
+    raw = (sp.keep_current(parsed)
            .select("page_url", "fetch_id", F.posexplode_outer("b").alias("node_pos", "raw"))
            .filter(F.col("node_pos").isNotNull()))
     step1 = F.substring_index("raw", "/*", 1)

@@ -79,7 +79,7 @@ def prefix_collisions(tokens: DataFrame, lyric_pages: DataFrame) -> DataFrame:
     pages = lyric_pages.select("fetch_id", "page_url")
     return (per_fetch.join(pages, "fetch_id", "left").groupBy("prefix_key").agg(
         F.count_distinct("page_url").alias("pages"),
-        F.count_distinct("fetch_id").alias("fetches"),
+        F.count(F.lit(1)).alias("fetches"),
         F.sum("n").alias("tokens"))
         .filter(F.col("pages") >= 2))
 
@@ -383,30 +383,26 @@ def unknown_words(tokens: DataFrame, lexicon: DataFrame, k: int = 1000) -> DataF
     return top_k(counts, [F.desc("tokens"), F.asc("word")], k)
 
 
-def analysis_disagreement(tokens: DataFrame, lexicon: DataFrame, k: int = 1000) -> DataFrame:
+def analysis_disagreement(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Word forms whose analyser reading differs from the lexicon's chosen reading.
 
     Per lower-cased form known to the lexicon: analysed tokens, tokens whose
     (lemma, pos_tag) differ from the smallest lexicon reading, and the
-    analyser's most frequent differing reading; the ``k`` forms with most
-    differing tokens, ties by form.
+    analyser's most frequent differing reading.
     """
     lex = reduce_lexicon(lexicon).select(F.col("form").alias("form"), F.col("lemma").alias("lex_lemma"),
                                          F.col("pos_tag").alias("lex_pos"))
-    t = tokens.select(F.lower("word").alias("form"), "lemma", "pos_tag")
+    t = tokens.groupBy(F.lower("word").alias("form"), "lemma", "pos_tag").agg(F.count(F.lit(1)).alias("n"))
     j = t.join(lex, "form")
     differs = ~(F.col("lemma").eqNullSafe(F.col("lex_lemma")) & F.col("pos_tag").eqNullSafe(F.col("lex_pos")))
-    per_reading = (j.withColumn("_d", differs)
-                   .groupBy("form", "lex_lemma", "lex_pos", "lemma", "pos_tag", "_d")
-                   .agg(F.count(F.lit(1)).alias("n")))
+    per_reading = j.withColumn("_d", differs)
     per_form = per_reading.groupBy("form", "lex_lemma", "lex_pos").agg(
         F.sum("n").alias("tokens"),
         F.sum(F.when(F.col("_d"), F.col("n")).otherwise(F.lit(0))).alias("differing"),
         F.min(F.when(F.col("_d"), F.struct((-F.col("n")).alias("neg"), "lemma", "pos_tag"))).alias("top"))
-    out = per_form.filter(F.col("differing") > 0).select(
+    return per_form.filter(F.col("differing") > 0).select(
         "form", "lex_lemma", "lex_pos", "tokens", "differing",
         F.col("top.lemma").alias("analyser_lemma"), F.col("top.pos_tag").alias("analyser_pos"))
-    return top_k(out, [F.desc("differing"), F.asc("form")], k)
 
 
 # -- stand-in analyser -----------------------------------------------------------

@@ -2,10 +2,10 @@
 
 Jobs that store tables (entries, texts, songs, snapshots, stream state) write
 below one shared folder.  On a cluster that is the folder named by the
-``spark.checkpoint.dir`` setting, which every executor can reach; the jobs
-never fall back to a machine-local temporary folder.  When the setting is
-missing, the session's warehouse folder is used and registered as the
-checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+``spark.checkpoint.dir`` setting, which every executor can reach; a
+cluster session without the setting is refused.  A local session then uses its
+warehouse folder, registered as the checkpoint folder, so that
+``DataFrame.checkpoint`` works as well.
 """
 
 from __future__ import annotations
@@ -28,12 +28,19 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "hitlex", extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are written for."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the settings the jobs are written for.
+
+    Without ``master`` and ``shuffle_partitions`` those given to
+    ``spark-submit`` or in Spark's configuration hold.
+    """
+    builder = SparkSession.builder.appName(app_name)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        conf["spark.master"] = master
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -46,6 +53,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_hitlex_work"

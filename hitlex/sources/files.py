@@ -1,11 +1,11 @@
-"""File sinks and sources: versioned Parquet tables and the CSV hand-off formats.
+"""File sinks and sources: Parquet tables and the CSV hand-off formats.
 
-Stored tables are versioned.  Each write goes to a new ``version-<id>`` folder
-below the table's folder and is then recorded in the table's ``_versions``
-list; readers take the latest recorded version.  Writing a table again
-therefore replaces what readers see without deleting anything, a half-written
-version is never read, and earlier versions stay until the owner of the
-storage prunes them.
+A stored table is a plain folder of Parquet or CSV files that any reader can
+open.  Writing it again replaces its rows: the new files are written to a
+hidden folder below the table first, so a failed run changes nothing and a job
+may read the table that it rewrites; then the earlier files move to a hidden
+``_earlier-<id>`` folder and the new ones take their place.  Nothing is deleted;
+the owner of the storage prunes earlier files.
 
 Two CSV dialects are supported, both UTF-8 with a header and ``"`` quotes that
 are doubled inside fields:
@@ -20,15 +20,12 @@ A text field equal to the literal ``NA`` reads back as NULL.
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-VERSIONS = "_versions"
-
 _CSV_COMMON = {
     "header": "true",
     "quote": '"',
@@ -40,39 +37,38 @@ _CSV_COMMON = {
 }
 
 
-def _new_version_folder(path: str) -> tuple[str, str]:
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    return version, f"{path.rstrip('/')}/version-{version}"
+def _replace(df: DataFrame, path: str, write: Callable[[DataFrameWriter, str], None]) -> None:
+    """Write ``df`` and put its files in the place of those that ``path`` holds."""
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    write(df.write.mode("errorifexists"), f"{path}/_new-{run}")
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    storage = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def move(source: str, target: str) -> None:
+        files = [f.getPath() for f in storage.listStatus(folder(source)) if f.getPath().getName().startswith("part-")]
+        if files:
+            storage.mkdirs(folder(target))
+        for file in files:
+            if not storage.rename(file, folder(f"{target}/{file.getName()}")):
+                raise OSError(f"cannot move {file} to {target}")
 
-def _record_version(spark: SparkSession, path: str, version: str, location: str) -> None:
-    (spark.createDataFrame([(version, location)], "version string, location string").coalesce(1)
-     .write.mode("append").parquet(f"{path.rstrip('/')}/{VERSIONS}"))
+    move(path, f"{path}/_earlier-{run}")
+    move(f"{path}/_new-{run}", path)
 
 
 def write_table(df: DataFrame, path: str) -> str:
-    """Store a DataFrame as the new current version of the table at ``path``."""
-    version, location = _new_version_folder(path)
-    df.write.mode("errorifexists").parquet(location)
-    _record_version(df.sparkSession, path, version, location)
-    return location
-
-
-def current_location(spark: SparkSession, path: str) -> str:
-    """Folder of the latest recorded version of a stored table."""
-    latest = (spark.read.parquet(f"{path.rstrip('/')}/{VERSIONS}")
-              .orderBy(F.desc("version")).select("location").first())
-    if latest is None:
-        raise FileNotFoundError(f"no version recorded for {path}")
-    return latest["location"]
+    """Store a DataFrame as the table at ``path``, replacing its earlier rows."""
+    _replace(df, path, lambda writer, folder: writer.parquet(folder))
+    return path
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The current version of a stored table."""
+    """The rows of a stored table."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(current_location(spark, path))
+    return reader.parquet(path)
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -95,11 +91,9 @@ def load_snapshot(spark: SparkSession, folder: str, names) -> dict[str, DataFram
 
 
 def write_csv(df: DataFrame, path: str, sep: str) -> str:
-    """Write a CSV file set as a new version folder below ``path``; returns that folder."""
-    version, location = _new_version_folder(path)
-    df.write.mode("errorifexists").options(**_CSV_COMMON, sep=sep).csv(location)
-    _record_version(df.sparkSession, path, version, location)
-    return location
+    """Write a CSV file set to the folder ``path``, replacing its earlier files."""
+    _replace(df, path, lambda writer, folder: writer.options(**_CSV_COMMON, sep=sep).csv(folder))
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:

@@ -5,14 +5,10 @@ Crawls fetch the same URL more than once and some fetches fail.  The *current*
 fetch of a URL is its latest usable fetch (status 200 with a page body) by
 ``fetched_at``, ties going to the larger ``fetch_id``.
 
-The winner is chosen on narrow columns only: a grouped ``max`` over
-``(fetched_at, fetch_id)`` is combined map-side before its shuffle, so a URL
-fetched millions of times costs one row per task.
-
-Pages are parsed where they are read, before the current fetch is chosen: the
-join with the winning ids then moves the extracted nodes, which are far smaller
-than the page bodies, and no page body is ever shuffled.  Superseded refetches
-are parsed too, a small share of all fetches.
+Pages are parsed where they are read, in one pass over their bodies.  The
+current fetch is then chosen among the parsed rows by a grouped maximum, which
+is combined in each task before the shuffle: a URL fetched millions of times
+costs one row per task, and no page body is ever moved.
 """
 
 from __future__ import annotations
@@ -43,13 +39,11 @@ def current_fetches(pages: DataFrame) -> DataFrame:
     return pages.filter(usable(pages)).join(current_ids(pages), "fetch_id", "left_semi")
 
 
-def keep_current(parsed: DataFrame, pages: DataFrame) -> DataFrame:
-    """Rows of ``parsed`` (one per usable fetch, with ``fetch_id``) of current fetches.
-
-    Winning ids are unique, so an inner join keeps each row at most once; unlike
-    a semi-join it is not pushed below the parser by the optimizer.
-    """
-    return parsed.join(current_ids(pages), "fetch_id")
+def keep_current(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parsed`` (one per usable fetch) that belong to the current fetch of their ``page_url``."""
+    rest = [c for c in parsed.columns if c != "page_url"]
+    latest = F.max_by(F.struct(*rest), F.struct("fetched_at", "fetch_id"))
+    return parsed.groupBy("page_url").agg(latest.alias("_latest")).select("page_url", "_latest.*")
 
 
 def _chart_cell_texts(html: pd.Series) -> pd.Series:

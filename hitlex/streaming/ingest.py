@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from hitlex.plans import ingest
+from hitlex.plans import ingest, lexical
 from hitlex.session import output_folder
 from hitlex.sources import files
 from hitlex.sources import pages as sp
@@ -77,13 +77,14 @@ def _base(spark, source, folder, name) -> str:
 def token_stream_ingest(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Stream analyser tokens into a table with one row per ``(fetch_id, token_pos)``.
 
-    The de-duplication state lives in the query checkpoint, so a restarted
-    stream still drops copies that arrived before the stop.
+    The stream appends to a log and keeps no state; the table is built from the
+    log, so that of differing copies the same one stays whatever order they
+    arrive in, also after a restart.
     """
     base = _base(spark, source, folder, "token_stream")
-    deduped = _stream(spark, source, "lyric_tokens").dropDuplicates(["fetch_id", "token_pos"])
-    _run_available(deduped, base + "/tokens", base + "/_checkpoint")
-    return spark.read.parquet(base + "/tokens")
+    _run_available(_stream(spark, source, "lyric_tokens"), base + "/token_log", base + "/_checkpoint")
+    files.write_table(lexical.dedupe_tokens(spark.read.parquet(base + "/token_log")).drop("copies"), base + "/tokens")
+    return files.read_stored(spark, base + "/tokens")
 
 
 def chart_stream_ingest(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

@@ -57,3 +57,12 @@ def test_complete_grid(spark):
     assert len(got) == 9
     assert sum(r[2] for r in got) == 7
     assert (None, 2000, 0) in got and (None, 2002, 4) in got
+
+
+def test_hot_keys_are_spread_whether_matched_unmatched_or_null(spark):
+    left = spark.range(12_000).selectExpr("id AS v", "CASE id % 3 WHEN 0 THEN 'matched' WHEN 1 THEN 'alone' END AS k")
+    right = spark.createDataFrame([("matched", 1), ("other", 2)], "k string, w int")
+    got = split_hot_key_join(left, right, "k", "left", partitions=8)
+    tasks = got.selectExpr("k", "spark_partition_id() AS task").distinct().groupBy("k").count().collect()
+    assert all(r["count"] > 1 for r in tasks) and len(tasks) == 3
+    assert got.count() == 12_000 and got.filter("w = 1").count() == 4_000

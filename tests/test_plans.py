@@ -44,16 +44,22 @@ def test_python_runs_only_where_pages_are_parsed(spark, sf001, name):
     assert "ArrowEvalPython" not in _plan(getattr(jobs, name)(spark, sf001))
 
 
-@pytest.mark.parametrize("name", ["chart_cells", "content_terms", "vocabulary_report", "artist_heatmap",
+@pytest.mark.parametrize("name", ["chart_cells", "content_terms", "vocabulary_report", "first_appearances",
                                   "rank_shift"])
 def test_each_page_is_parsed_once_per_table(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     df.collect()
     # After execution adaptive planning reuses repeated stages; the final plan
     # parses each page table (charts, lyrics) once and never in a filter copy.
-    final = _plan(df).split("== Initial Plan ==")[0]
-    nodes = re.findall(r"^\(\d+\) ArrowEvalPython", final, flags=re.M)
-    assert len(nodes) <= 2
+    plan = _plan(df)
+    tree = plan.split("== Initial Plan ==")[0]
+    parses = set(re.findall(r"ArrowEvalPython \((\d+)\)", tree))
+    scans = set(re.findall(r"Scan parquet\s+\((\d+)\)", tree))
+    bodies = {k for k in scans if re.search(rf"^\({k}\) Scan parquet.*?ReadSchema: [^\n]*html", plan, flags=re.M | re.S)
+              and "html" in re.search(rf"^\({k}\) Scan parquet.*?ReadSchema: ([^\n]*)", plan, flags=re.M | re.S)[1]}
+    tables = 1 if name in ("chart_cells", "first_appearances") else 2
+    assert len(parses) == tables
+    assert len(bodies) == tables
 
 
 def test_token_scan_reads_only_needed_columns(spark, sf001):

@@ -1,11 +1,11 @@
 """CSV and snapshot round trips, stream restarts and the resumable ingest."""
-import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from hitlex import jobs
+from hitlex.plans import lexical
 from hitlex.sources import files
 from hitlex.sources import tables as st
 from hitlex.streaming import ingest as streams
@@ -158,9 +158,25 @@ def test_newer_empty_chart_page_replaces_older_entries(spark, scratch):
         assert sorted((r.year, r["rank"], r.artist) for r in df.collect()) == [(2000, 1, "Mari"), (2000, 2, "Jaan")]
 
 
-def test_rewriting_a_table_keeps_earlier_versions(spark, scratch):
+def test_rewriting_a_table_replaces_its_rows_for_any_reader(spark, scratch):
     path = scratch + "/table"
-    first = files.write_table(spark.createDataFrame([(1,)], "x int"), path)
-    second = files.write_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
-    assert first != second and os.path.isdir(first) and os.path.isdir(second)
-    assert sorted(r.x for r in files.read_stored(spark, path).collect()) == [2, 3]
+    files.write_table(spark.createDataFrame([(1,)], "x int"), path)
+    files.write_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert sorted(r.x for r in spark.read.parquet(path).collect()) == [2, 3]
+    files.write_table(spark.read.parquet(path).selectExpr("x + 1 AS x"), path)
+    assert sorted(r.x for r in spark.read.parquet(path).collect()) == [3, 4]
+    for value in ("a", "b"):
+        files.write_csv(spark.createDataFrame([(value,)], "x string"), scratch + "/csv", ";")
+        assert [r.x for r in spark.read.csv(scratch + "/csv", header=True).collect()] == [value]
+
+
+def test_streamed_tokens_keep_the_same_copy_as_the_batch_job(spark, scratch):
+    # Invented tokens: copies of one position differ, and the smaller one arrives in a later file.
+    table = scratch + "/src/lyric_tokens.parquet"
+    for word in ("b", "a"):
+        spark.createDataFrame([(1, 0, "p", word, word, "noun"), (1, 1, "p", "x", None, "noun")], st.LYRIC_TOKENS) \
+            .write.mode("append").parquet(table)
+        streamed = streams.token_stream_ingest(spark, scratch + "/src", folder=scratch + "/tokens")
+        wanted = lexical.dedupe_tokens(spark.read.parquet(table)).drop("copies")
+        assert sorted(map(str, streamed.collect())) == sorted(map(str, wanted.select(streamed.columns).collect()))
+    assert streamed.filter("token_pos = 0").first().word == "a"
