@@ -143,9 +143,11 @@ def read_page(html: str) -> list[Node]:
 
 
 def features(node: Node) -> list[int]:
-    """Numbers of the features that a node has."""
+    """Numbers of a node's features: kind and hints of an element, size, links and sentences of a text block."""
+    if node.text is None:
+        return [_AT[name] for name in (node.kind, *node.hints)]
     share = node.linked / max(node.size, 1)
-    found = [node.kind, *node.hints, "short" if node.size < 60 else "very long" if node.size > 600 else "long" if node.size > 200 else ""]
+    found = ["short" if node.size < 60 else "very long" if node.size > 600 else "long" if node.size > 200 else ""]
     found += ["mostly linked" if share > 0.6 else "linked" if share > 0.2 else "", "sentences" if node.stops else ""]
     return [_AT[name] for name in found if name]
 
@@ -189,7 +191,7 @@ def learn_pages(pages: Iterable[str]) -> TreeModel:
             x.append(row)
             y.append(own)
             pairs[label[node.parent], own] += 1
-    weights, bias = logistic(np.array(x), np.array(y), ridge=1e-3)
+    weights, bias = logistic(np.array(x), np.array(y), ridge=1e-4, steps=1500)
     pairs /= pairs.sum()
     pair = np.log(pairs / pairs.sum(1, keepdims=True) / pairs.sum(0, keepdims=True))
     return TreeModel(tuple(weights.tolist()), bias, tuple(map(tuple, pair.tolist())))
@@ -210,7 +212,9 @@ def example_pages() -> Iterator[str]:
     ]
     frames = ('<article{0}>{1}</article>', '<main><article{0}>{1}</article></main>', '<div class="content"{0}>{1}</div>',
               '<div id="post"{0}><div class="entry">{1}</div></div>', '<div{0}>{1}</div>', '<section{0}>{1}</section>')
-    for k, (frame, size) in enumerate(product(frames, (0, 0, 1, 2, 5, 12))):
+    for k, (frame, size) in enumerate(product(frames, (0, 0, 0, 1, 2, 5, 12))):
+        if size < 5 and frame in frames[-2:]:
+            continue  # a short text in a plain element can't be told from a notice
         text = "<h1>Plan for the old harbour</h1>" + f"<p>{sentence * (1 + k % 3)}</p>" * size + "<p>Nobody objected.</p>"
         if size:
             text += ("<ul><li>A new pier.</li><li>Two cranes.</li></ul>", "<h2>Costs</h2><p>They are low.</p>", "")[k % 3] + "<p>North pier, office 2</p>"

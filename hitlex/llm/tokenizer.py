@@ -204,7 +204,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             ends = np.cumsum(size)
             ids = codes[np.repeat(begins[own] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
             out_ids.append(ids.astype("<u4").tobytes())
-            out_bytes.append(b"".join(pc.take(tokens, pa.array(ids)).to_pylist()))
+            _, ends, data = pc.take(tokens, pa.array(ids)).buffers()  # the tokens' bytes, one after another
+            out_bytes.append(data.to_pybytes()[:int(np.frombuffer(ends, np.int64)[len(ids)])] if len(ids) else b"")
         return pa.table({"doc_id": pa.array(row["docs"], pa.int64()), "ids": pa.array(out_ids, pa.binary()),
                          "decoded": pa.array(out_bytes, pa.binary())})
 
