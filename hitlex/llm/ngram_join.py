@@ -11,7 +11,8 @@ Only membership in connected groups is asked for, so pairs inside a large family
 copies need not all be compared.  A first step compares each group with one pivot of every
 shingle list, the group made of the most common shingles, which for near copies is the
 text they derive from.  A second step compares every remaining pair of a list whose two
-sides are not yet connected, so no link between different components is lost.
+sides are not yet connected, so no link between different components is lost.  That step
+grows with the square of a list when many unlike documents share a long passage.
 
 Shingle frequencies come from a table of counters of fixed size, filled from all texts.
 They only choose the order, which may be any that all sets share, so collisions cannot
