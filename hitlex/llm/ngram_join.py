@@ -11,8 +11,9 @@ Only membership in connected groups is asked for, so pairs inside a large family
 copies need not all be compared.  A first step compares each group with one pivot of every
 shingle list, the group made of the most common shingles, which for near copies is the
 text they derive from.  A second step compares every remaining pair of a list whose two
-sides are not yet connected, so no link between different components is lost.  That step
-grows with the square of a list when many unlike documents share a long passage.
+sides are not yet connected and whose places in the list leave enough shingles to share,
+so no link between different components is lost.  Before whole sets are compared, small
+bit sketches of them rule out most pairs that can't link, and only those.
 
 Shingle frequencies come from a table of counters of fixed size, filled from all texts.
 They only choose the order, which may be any that all sets share, so collisions cannot
@@ -50,14 +51,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
         frequency = counters.value
         for batch in batches:
             rows = [_profile(shingles(w, words), frequency, percent) for w in word_hashes(batch["text"])]
-            size, content, group, weight, prefix = zip(*rows, strict=True) if rows else [()] * 5
+            size, content, group, weight, prefix, sketch = zip(*rows, strict=True) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(size, pa.int64()), pa.array(content, pa.int64()), pa.array(group, pa.int64()),
-                 pa.array(weight, pa.float64()), pa.array(prefix, pa.list_(pa.int64()))],
-                ["doc_id", "n", "content", "grp", "weight", "prefix"])
+                 pa.array(weight, pa.float64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
+                ["doc_id", "n", "content", "grp", "weight", "prefix", "sketch"])
 
-    profile = docs.mapInArrow(prefixes, "doc_id long, n long, content long, grp long, weight double, prefix array<long>")
-    sized = saved(profile.select("doc_id", "n", "content", "grp"))
+    profile = docs.mapInArrow(
+        prefixes, "doc_id long, n long, content long, grp long, weight double, prefix array<long>, sketch binary")
+    sized = saved(profile.select("doc_id", "n", "content", "grp", "sketch"))
     sets = saved(sized.where("n > 0 and doc_id is not null").groupBy("n", "content", "grp")
                  .agg(F.min("doc_id").alias("doc")))
     heads = saved(sets.groupBy("grp").agg(F.min("doc").alias("head"), F.count("*").alias("members")))
@@ -71,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
     pairs = (to_pivot.join(head, "grp").join(head.toDF("pivot", "pivot_head"), "pivot")
              .select(F.col("head").alias("a"), F.col("pivot_head").alias("b"))
              .union(sets.join(heads.where("members > 1"), "grp").where("doc <> head").select("doc", "head")))
-    links = _verified(docs, pairs, percent, words)
+    links = _verified(docs, _not_far(sized, pairs, percent), percent, words)
     known = _labels(sets, links)
 
     # Lists whose members are not all connected: the members outside the usual component meet all others.
@@ -82,12 +84,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
                     .join(known.select("grp", "doc", "label"), "grp"))
     usual = members.groupBy("token").agg(F.mode("label", True).alias("usual"))
     rare = members.join(usual, "token").where("label <> usual").select(
-        "token", *(F.col(c).alias(f"{c}_") for c in ("doc", "label", "n", "pos")))
-    rest = (members.join(rare, "token").where("label <> label_").groupBy("doc", "n", "doc_", "n_").agg(
-        F.count("*").alias("shared"), F.max(_may_link("n", "pos", "n_", "pos_", percent)).alias("near"))
-            .where("near").where(_enough("n", "n_", percent))
+        F.col("token").alias("token_"), *(F.col(c).alias(f"{c}_") for c in ("doc", "label", "n", "pos")))
+    # The first shingle that two linked sets share meets the bound, so the others needn't make rows.
+    rest = (members.join(rare, F.expr("token = token_ and label <> label_") & _may_link("n", "pos", "n_", "pos_", percent))
             .select(F.least("doc", "doc_").alias("a"), F.greatest("doc", "doc_").alias("b")))
-    more = _verified(docs, rest, percent, words)
+    more = _verified(docs, _not_far(sized, rest, percent), percent, words)
     final = _labels(sets, saved(links.union(more)))
     return sized.join(final.select("n", "content", "label"), ["n", "content"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
@@ -114,17 +115,45 @@ def _count_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return counters
 
 
-def _profile(found: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[int, int, int, float, np.ndarray]:
-    """Size, content hash, group hash, mean shingle frequency and prefix of one set."""
+def _profile(found: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[int, int, int, float, np.ndarray, bytes]:
+    """Size, content hash, group hash, mean shingle frequency, prefix and sketch of one set."""
     n = len(found)
     if not n:
-        return 0, 0, 0, 0.0, np.zeros(0, np.int64)
+        return 0, 0, 0, 0.0, np.zeros(0, np.int64), b""
     often = frequency[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
     keep = n + percent * n // -100 + 1
     prefix = found[np.lexsort((found, often))[:keep]]
     total = [int(mix(part * np.uint64(0x9E3779B97F4A7C15) + np.uint64(n)).sum(dtype=np.uint64).astype(np.int64))
              for part in (found, prefix)]
-    return n, total[0], total[1], float(often.mean()), prefix.astype(np.int64)
+    return n, total[0], total[1], float(often.mean()), prefix.astype(np.int64), _sketch(found)
+
+
+def _sketch(found: np.ndarray) -> bytes:
+    """Whether an odd number of a set's shingles falls on each of one to two bits a shingle."""
+    bits = 1 << max(6, len(found).bit_length())
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _least_apart(x: pa.Scalar, y: pa.Scalar) -> int:
+    """Bits in which two sketches differ, at most the number of shingles found in only one of the sets."""
+    x, y = sorted((np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _not_far(sized: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches don't rule out a link, so that few whole sets travel."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            apart = np.array([_least_apart(x, y) for x, y in zip(batch["sketch_a"], batch["sketch_b"], strict=True)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (total - apart) >= 2 * percent * total))
+
+    own = sized.where("n > 0").select("doc_id", "n", "sketch")
+    both = pairs.distinct().join(own.toDF("a", "n_a", "sketch_a"), "a").join(own.toDF("b", "n_b", "sketch_b"), "b")
+    return both.mapInArrow(near, "a long, b long")
 
 
 def _may_link(n: str, pos: str, other_n: str, other_pos: str, percent: int) -> F.Column:
