@@ -69,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
     lists = _shared_prefixes(profile.where("n > 0").join(small_side(spare), "doc_id", "left_anti"), percent)
     head = heads.select("grp", "head")
     to_pivot = lists.where("pivot is not null").groupBy("grp", "n", "pivot", "pivot_n").agg(
-        F.count("*").alias("shared")).where(_enough("n", "pivot_n", percent))
+        F.count("*").alias("shared"), F.max("near").alias("near")).where("near").where(_enough("n", "pivot_n", percent))
     pairs = (to_pivot.join(head, "grp").join(head.toDF("pivot", "pivot_head"), "pivot")
              .select(F.col("head").alias("a"), F.col("pivot_head").alias("b"))
              .union(sets.join(heads.where("members > 1"), "grp").where("doc <> head").select("doc", "head")))
@@ -168,14 +168,15 @@ def _enough(n: str, other_n: str, percent: int) -> F.Column:
 
 
 def _shared_prefixes(profile: DataFrame, percent: int) -> DataFrame:
-    """Prefix shingles found in several groups: each group of a shingle's list, with the pivot if they may link."""
+    """Prefix shingles found in several groups: each group of a shingle's list, with the list's pivot."""
     tokens = profile.select("grp", "n", "weight", F.posexplode("prefix").alias("pos", "token"))
     same = Window.partitionBy("token").orderBy(F.desc("weight"), "grp")
     ranked = tokens.withColumns({
         "first": F.first(F.struct("grp", "n", "pos")).over(same), "next": F.lead("grp").over(same)})
-    pivot = F.when((F.col("grp") != F.col("first.grp")) & _may_link("n", "pos", "first.n", "first.pos", percent), F.col("first.grp"))
+    pivot = F.when(F.col("grp") != F.col("first.grp"), F.col("first.grp"))
     return saved(ranked.where("grp <> first.grp or next <> grp").select(
-        "token", "grp", "n", "pos", pivot.alias("pivot"), F.when(pivot.isNotNull(), F.col("first.n")).alias("pivot_n")))
+        "token", "grp", "n", "pos", pivot.alias("pivot"), F.col("first.n").alias("pivot_n"),
+        _may_link("n", "pos", "first.n", "first.pos", percent).alias("near")))
 
 
 def _labels(sets: DataFrame, links: DataFrame) -> DataFrame:
