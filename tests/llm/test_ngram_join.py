@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from hitlex.llm.ngram_join import near_duplicate_groups
+from hitlex.llm.ngram_join import _least_apart, _sketch, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, token string"
 
@@ -60,3 +62,13 @@ def test_odd_rows_have_a_defined_result(spark):
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, found), key=str) == [(3, 1, 3), (4, 0, 4), (5, 1, 3), (5, 1, 3), (None, 1, None)]
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sketches_never_overstate_how_far_sets_are_apart():
+    rng = np.random.default_rng(3)
+    for size, other in ((1, 1), (5, 70), (300, 310), (4000, 5200)):
+        pool = rng.integers(0, 2**63, 2 * other, dtype=np.uint64)
+        x, y = np.unique(pool[:size]), np.unique(pool[size // 3:size // 3 + other])
+        sketches = pa.array([_sketch(x), _sketch(y)], pa.binary())
+        assert _least_apart(*sketches) <= len(np.setxor1d(x, y))
+        assert _least_apart(sketches[0], sketches[0]) == 0
