@@ -12,7 +12,7 @@ copies need not all be compared.  A first step compares each group with one pivo
 shingle list, the group made of the most common shingles, which for near copies is the
 text they derive from.  A second step compares every remaining pair of a list whose two
 sides are not yet connected and whose places in the list leave enough shingles to share,
-so no link between different components is lost.  Before whole sets are compared, small
+and every such pair inside a group, so no link between different components is lost.  Before whole sets are compared, small
 bit sketches of them rule out most pairs that can't link, and only those.
 
 Shingle frequencies come from a table of counters of fixed size, filled from all texts.
@@ -62,13 +62,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
     sized = saved(profile.select("doc_id", "n", "content", "grp", "sketch"))
     sets = saved(sized.where("n > 0 and doc_id is not null").groupBy("n", "content", "grp")
                  .agg(F.min("doc_id").alias("doc")))
-    heads = saved(sets.groupBy("grp").agg(F.min("doc").alias("head"), F.count("*").alias("members")))
+    heads = saved(sets.groupBy("grp").agg(
+        F.min("doc").alias("head"), F.count("*").alias("members"), F.min("n").alias("n")))
     spare = saved(sized.where("n > 0 and doc_id is not null").select("doc_id").distinct()
                   .join(heads, F.col("doc_id") == F.col("head"), "left_anti"))
 
-    lists = _shared_prefixes(profile.where("n > 0").join(small_side(spare), "doc_id", "left_anti"), percent)
+    shared = _shared_prefixes(profile.where("n > 0").join(small_side(spare), "doc_id", "left_anti"), percent)
     head = heads.select("grp", "head")
-    to_pivot = lists.where("pivot is not null").groupBy("grp", "n", "pivot", "pivot_n").agg(
+    to_pivot = shared.where("pivot is not null").groupBy("grp", "n", "pivot", "pivot_n").agg(
         F.count("*").alias("shared"), F.max("near").alias("near")).where("near").where(_enough("n", "pivot_n", percent))
     pairs = (to_pivot.join(head, "grp").join(head.toDF("pivot", "pivot_head"), "pivot")
              .select(F.col("head").alias("a"), F.col("pivot_head").alias("b"))
@@ -76,6 +77,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
     links = _verified(docs, _not_far(sized, pairs, percent), percent, words)
     known = _labels(sets, links)
 
+    # The members of a group share their whole prefix, so a group with several is a list of its own, too.
+    own = heads.where("members > 1").select(F.col("grp").alias("token"), "grp", "n", F.lit(0).alias("pos"))
+    lists = shared.select("token", "grp", "n", "pos").union(own)
     # Lists whose members are not all connected: the members outside the usual component meet all others.
     label = saved(known.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high")))
     split = saved(lists.join(small_side(label), "grp").groupBy("token").agg(

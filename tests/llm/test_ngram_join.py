@@ -57,6 +57,16 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, seed):
     assert sorted(map(tuple, found.collect())) == all_pairs(rows)
 
 
+def test_links_inside_a_group_are_found_without_its_head(spark):
+    starts, ends = (["one p q r s", "two p q r s"], ["u v w x one", "u v w x two", "u v w x three"])
+    common = (starts + ends) * 10
+    texts = [f"{starts[s]} c1 c2 c3 c4 {ends[e]}" for s, e in ((0, 0), (1, 1), (1, 2))] + common
+    rows = [(k, text, "") for k, text in enumerate(texts)]
+    found = sorted(map(tuple, near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert found == all_pairs(rows)
+    assert [row[2] for row in found[:3]] == [0, 1, 1]
+
+
 def test_odd_rows_have_a_defined_result(spark):
     rows = [(None, "a b c", ""), (5, "a b c", ""), (5, "a b c", ""), (3, "a b c", ""), (4, None, "")]
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
