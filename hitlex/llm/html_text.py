@@ -72,6 +72,7 @@ class Page(HTMLParser):
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open, self.pieces, self.links, self.silent, self.linked = [("", 0)], [], 0, 0, 0
+        self.places: dict[str, list[int]] = {}  # of the open elements of each name
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -80,6 +81,9 @@ class Page(HTMLParser):
         if tag == "body":
             self.silent = 0
             self.open = [entry for entry in self.open if entry[0] not in SILENT]
+            self.places = {}
+            for k, (name, _) in enumerate(self.open[1:], 1):
+                self.places.setdefault(name, []).append(k)
         if tag not in INLINE:
             self._end_block()
             names = {"p"} if tag not in CLOSES else set(CLOSES[tag].split())
@@ -91,6 +95,7 @@ class Page(HTMLParser):
             self.nodes.append(Node(node, KINDS.get(tag, "block"), tuple({_HINT[w] for w in words if w in _HINT}),
                                    marked=given.get("data-label")))
             node = len(self.nodes) - 1
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, node))
         self.silent += tag in SILENT
         self.links += tag == "a"
@@ -102,15 +107,14 @@ class Page(HTMLParser):
 
     def _close(self, names: set[str], walls: set[str]) -> None:
         """Close the innermost open element of these names, unless a wall stands before it."""
-        for k in range(len(self.open) - 1, max(0, len(self.open) - 400), -1):
-            if self.open[k][0] in names:
-                for tag, _ in self.open[k:]:
-                    self.silent -= tag in SILENT
-                    self.links -= tag == "a"
-                del self.open[k:]
-                return
-            if self.open[k][0] in walls:
-                return
+        start, wall = (max((self.places[name][-1] for name in group if self.places.get(name)), default=0)
+                       for group in (names, walls))
+        if start > wall:
+            for tag, _ in self.open[start:]:
+                self.places[tag].pop()
+                self.silent -= tag in SILENT
+                self.links -= tag == "a"
+            del self.open[start:]
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
