@@ -222,7 +222,15 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of a document with a smaller id; all their columns stay."""
+    """The rows of ``docs`` without near duplicates of a document with a smaller id; all their columns stay.
+
+    Of rows with the same id and text one stays; null counts as an id of its own.
+    """
     groups = near_duplicate_groups(docs)
     copies = saved(groups.where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct())
-    return docs.join(small_side(copies), docs["doc_id"] == copies["copy"], "left_anti")
+    left = docs.join(small_side(copies), docs["doc_id"] == copies["copy"], "left_anti")
+    # Only texts whose id occurs again are moved.
+    again = small_side(saved(docs.groupBy(F.col("doc_id").alias("again")).agg(F.count("*").alias("times")).where("times > 1")
+                             .select("again")))
+    same = F.col("doc_id").eqNullSafe(F.col("again"))
+    return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hitlex.llm.ngram_join import _least_apart, _sketch, near_duplicate_groups
+from hitlex.llm.ngram_join import _least_apart, _sketch, near_duplicate_groups, one_of_each_group
 
 SCHEMA = "doc_id long, text string, token string"
 
@@ -74,6 +74,13 @@ def test_odd_rows_have_a_defined_result(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_id_and_text_stays(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "A b c", "x"), (3, "d e f", "x"), (3, "g h i", "x"), (4, None, "x"), (4, None, "x"),
+            (None, "j", "x"), (None, "j", "x"), (None, "k", "x"), (5, "l", "x")]
+    found = one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(set(rows) - {rows[2]}, key=str)
+
+
 def test_sketches_never_overstate_how_far_sets_are_apart():
     rng = np.random.default_rng(3)
     for size, other in ((1, 1), (5, 70), (300, 310), (4000, 5200)):
