@@ -22,33 +22,44 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(words: Column, masks: tuple[str, ...], step: int) -> Column:
-    """``(at, seeds)`` for every ``step``-th position of an array of word hashes; none for short texts."""
-    span = max(map(len, masks))
-    places = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span, F.lit(step))).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(i.alias("at"), F.array(*(
+def _places(words: Column, span: int) -> Column:
+    """Every position of an array at which ``span`` words begin."""
+    return F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span)).otherwise(F.array().cast("array<int>"))
+
+
+def _seeds(words: Column, masks: tuple[str, ...]) -> Column:
+    """``(at, seeds)`` for every position of an array of word hashes; none for texts shorter than a mask."""
+    return F.transform(_places(words, max(map(len, masks))), lambda i: F.struct(i.alias("at"), F.array(*(
         F.xxhash64(F.lit(k), *(F.get(words, i + p) for p, bit in enumerate(mask) if bit == "1"))
         for k, mask in enumerate(masks))).alias("seeds")))
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.75, masks: tuple[str, ...] = MASKS,
-                 step: int = 2) -> DataFrame:
+def _runs(words: Column, length: int) -> Column:
+    """``(at, seeds)`` for every run of ``length`` words, with one hash of them all."""
+    return F.transform(_places(words, length), lambda i: F.struct(
+        i.alias("at"), F.array(F.xxhash64(F.lit(length), F.slice(words, i + 1, F.lit(length)))).alias("seeds")))
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.75, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """``(doc_id, item_id, matched, item_words)`` for each benchmark item found in a document.
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other columns are
     ignored.  An item is found when at least ``share`` of its words occur in the document in
-    line with a seed hit.  Items shorter than a mask, null or empty texts and rows without an
-    id are never reported; rows that share an id count as one document.  Every item position
-    is hashed, but only every ``step``-th of a document.
+    line with a seed hit.  Items shorter than a mask are found where all their words occur in
+    a row.  Texts without words and rows without an id are never reported; rows that share an
+    id count as one document.
     """
     items = saved(benchmark.where("item_id is not null").select(
         "item_id", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("item")).distinct())
-    hashes = items.select("item_id", F.inline(_seeds(F.col("item"), masks, 1))).select(
-        "item_id", F.col("at").alias("item_at"), F.explode("seeds").alias("seed"))
+    brief = items.where((F.size("item") > 0) & (F.size("item") < max(map(len, masks))))
+    lengths = sorted(row[0] for row in brief.select(F.size("item")).distinct().collect())
+    hashes = items.select("item_id", F.inline(_seeds(F.col("item"), masks))).select(
+        "item_id", F.col("at").alias("item_at"), F.explode("seeds").alias("seed")).union(
+        brief.select("item_id", F.lit(0), F.xxhash64(F.size("item"), "item")))
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    places = texts.select("doc_id", F.inline(_seeds(F.col("words"), masks, step))).select(
+    places = texts.select("doc_id", F.inline(F.concat(
+        _seeds(F.col("words"), masks), *(_runs(F.col("words"), n) for n in lengths)))).select(
         "doc_id", "at", F.explode("seeds").alias("seed"))
     hits = saved(places.join(small_side(saved(hashes)), "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
