@@ -29,10 +29,10 @@ VOTE_SUFFIX_PATTERN = r"\( *[0-9]{2,4} *\)$"
 ARTIST_PATTERN = "(?s)^(.*) - "
 TRACK_PATTERN = "(?s) - (.*)$"
 
-# Title rewrites of the original study: (text to replace once, replacement).
-REFERENCE_TITLE_ALIASES = (("Vaiko Eplik Ja Eliit", "Vaiko Eplik"),)
-# Artists of the original study that collapse to one name when contained.
-REFERENCE_ARTIST_CANON = ("Terminaator",)
+# Other names of an artist in chart titles: (text to replace once, replacement).
+TITLE_ALIASES = (("Vaiko Eplik Ja Eliit", "Vaiko Eplik"),)
+# Artists that also stand for every longer name containing theirs.
+CANONICAL_ARTISTS = ("Terminaator",)
 
 # Slug rewrite, applied once each and in this order: literal replacements after
 # lower-casing and trimming the title.
@@ -63,7 +63,7 @@ def strip_entry_prefix(c) -> Column:
     return F.regexp_replace(_col(c), ENTRY_PREFIX_PATTERN, "")
 
 
-def apply_aliases(c, aliases=()) -> Column:
+def apply_aliases(c, aliases=TITLE_ALIASES) -> Column:
     """Replace the first occurrence of each alias, in order."""
     c = _col(c)
     for old, new in aliases:
@@ -82,14 +82,14 @@ def strip_vote_suffix(c) -> Column:
     return F.regexp_replace(_col(c), VOTE_SUFFIX_PATTERN, "")
 
 
-def entry_title(raw_entry, aliases=()) -> Column:
+def entry_title(raw_entry, aliases=TITLE_ALIASES) -> Column:
     """Cleaned title: prefix dropped, aliases applied, vote suffix dropped, trimmed."""
     t = strip_entry_prefix(raw_entry)
     t = apply_aliases(t, aliases)
     return trim_unicode(strip_vote_suffix(t))
 
 
-def extract_artist(title, canonical=()) -> Column:
+def extract_artist(title, canonical=CANONICAL_ARTISTS) -> Column:
     """Text before the last `` - ``, trimmed; NULL without a separator.
 
     An artist containing one of ``canonical`` becomes exactly that name.

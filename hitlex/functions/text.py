@@ -16,8 +16,10 @@ TRIM_PATTERN = r"(?U)^\s+|\s+$"
 NOT_LATIN1_PATTERN = r"[^\x00-\xFF]"
 # Everything through the last run of three 12-space lines that precedes the lyrics.
 INDENT_PATTERN = "(?s)^.* {12}\n {12}\n {12}"
-# From the first ASCII letter to the end of that line.
-PREFIX_KEY_PATTERN = "[A-Za-z].*"
+# Characters a prefix key may start with.  The key of a token's text starts at a letter;
+# the key of a song's text also at one of the characters between Z and a: [ \ ] ^ _ `
+TOKEN_KEY_START = "[A-Za-z]"
+SONG_KEY_START = "[A-z]"
 # A token: a run of letters, marks and digits, optionally joined to further runs
 # by single apostrophes or hyphens; or one character that is none of those and
 # not a separator or control character.
@@ -76,11 +78,11 @@ def study_period(year, periods=STUDY_PERIODS) -> Column:
     return out
 
 
-def prefix_key(c, n: int = 10) -> Column:
+def prefix_key(c, n: int = 10, start: str = TOKEN_KEY_START) -> Column:
     """Join key of a text: of its first ``n`` characters, the part from the first
-    ASCII letter to the end of that line, lower-cased and trimmed; NULL if none."""
+    one matching ``start`` to the end of that line, lower-cased and trimmed; NULL if none."""
     head = F.substring(_col(c), 1, n)
-    part = F.regexp_substr(head, F.lit(PREFIX_KEY_PATTERN))
+    part = F.regexp_substr(head, F.lit(start + ".*"))
     return trim_unicode(F.lower(part))
 
 

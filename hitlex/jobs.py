@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlex.functions import entry as fe
 from hitlex.plans import analysis, charts, ingest, lexical
 from hitlex.session import output_folder
 from hitlex.sources import files
@@ -27,9 +28,11 @@ def _read(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 # -- shared inputs -----------------------------------------------------------------
 
-def load_entries(spark: SparkSession, source: str) -> DataFrame:
+def load_entries(spark: SparkSession, source: str, aliases=fe.TITLE_ALIASES,
+                 canonical=fe.CANONICAL_ARTISTS) -> DataFrame:
     cells = ingest.chart_cells(_read(spark, source, "chart_pages"))
-    return ingest.parse_entries(cells, _read(spark, source, "stations"))
+    pairs = [alias.partition("=")[::2] if isinstance(alias, str) else alias for alias in aliases]
+    return ingest.parse_entries(cells, _read(spark, source, "stations"), pairs, canonical)
 
 
 def load_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -78,9 +81,13 @@ def chart_cells(spark, source):
     return ingest.chart_cells(_read(spark, source, "chart_pages"))
 
 
-def chart_entries(spark, source, folder: str | None = None):
-    """Parse the current chart pages into entries and store them as ``entries``."""
-    return _store(spark, load_entries(spark, source), _folder(spark, source, folder, "entries"))
+def chart_entries(spark, source, folder: str | None = None, aliases=fe.TITLE_ALIASES, canonical=fe.CANONICAL_ARTISTS):
+    """Parse the current chart pages into entries and store them as ``entries``.
+
+    ``aliases`` holds ``(old, new)`` pairs or ``old=new`` texts to rewrite in titles;
+    an artist containing a ``canonical`` name becomes that name.
+    """
+    return _store(spark, load_entries(spark, source, aliases, canonical), _folder(spark, source, folder, "entries"))
 
 
 def chart_entry_quarantine(spark, source, folder: str | None = None):

@@ -61,13 +61,12 @@ def chart_cells(chart_pages: DataFrame) -> DataFrame:
     return explode_cells(sp.keep_current(parsed))
 
 
-def parse_entries(cells: DataFrame, stations: DataFrame, aliases=(), canonical=()) -> DataFrame:
+def parse_entries(cells: DataFrame, stations: DataFrame, aliases=fe.TITLE_ALIASES,
+                  canonical=fe.CANONICAL_ARTISTS) -> DataFrame:
     """Chart cells to ranked entries with votes, title, artist, track, slug and lyrics URL.
 
     ``aliases`` are title rewrites applied once each and ``canonical`` artist
-    names absorb any artist containing them; both are empty by default and
-    ``REFERENCE_TITLE_ALIASES`` / ``REFERENCE_ARTIST_CANON`` hold the presets of
-    the original study.
+    names absorb any artist containing them.
     """
     title = fe.entry_title("raw_entry", aliases)
     parsed = (cells

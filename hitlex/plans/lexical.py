@@ -56,14 +56,16 @@ def link_tokens_by_prefix(tokens: DataFrame, songs: DataFrame) -> DataFrame:
     """Tokens joined to songs on the key of the first ten characters of the lyrics.
 
     This is how the analysed tokens were linked originally; texts with equal
-    keys receive each other's tokens (see :func:`prefix_collisions`).  A key
+    keys receive each other's tokens (see :func:`prefix_collisions`), and a text
+    that starts with ``[`` keeps the bracket in its song key, so its own tokens,
+    whose key starts at a letter, don't meet it.  A key
     shared by many texts (such as a common first line) multiplies its tokens by
     its songs, so hot keys are split over several tasks.
     """
     t = tokens.select("fetch_id", "token_pos", ft.prefix_key("text_prefix").alias("prefix_key"),
                       "lemma", "pos_tag")
     s = (songs.filter(F.col("text").isNotNull())
-         .select(ft.prefix_key("text").alias("prefix_key"), "station_id", "year", "rank",
+         .select(ft.prefix_key("text", start=ft.SONG_KEY_START).alias("prefix_key"), "station_id", "year", "rank",
                  "raw_entry", "lang")
          .filter(F.col("prefix_key").isNotNull()))
     return split_hot_key_join(t, s, "prefix_key", "left").select(

@@ -58,3 +58,21 @@ def test_repeated_token_rows_count_once(spark):
     assert ctx[("ma", "")] == ("mina", "other", 3)
     frm = {r.form: (r.lemma, r.pos_tag, r.support) for r in forms.collect()}
     assert frm["tee"] == ("tee", "noun", 3)
+
+
+def test_readings_without_a_lemma_are_not_learned(spark):
+    # Invented tokens: the analyser gave "udu" no lemma, and once took a comma for a word.
+    schema = "fetch_id long, token_pos int, word string, lemma string, pos_tag string"
+    rows = [(1, 0, "udu", None, "other"), (1, 1, "tee", "tee", "noun"), (1, 2, ",", "koma", "noun")]
+    context, forms = analysis.learn_readings(spark.createDataFrame(rows, schema))
+    assert {r.form for r in forms.collect()} == {"tee", ","}
+    assert {(r.form, r.prev_form) for r in context.collect()} == {("tee", "udu"), (",", "tee")}
+    texts = spark.createDataFrame([(9, 0, "Udu, tee")], "fetch_id long, node_pos int, text string")
+    lex = spark.createDataFrame([("udu", "udu", "noun")], "form string, lemma string, pos_tag string")
+    got = [tuple(r)[4:] for r in analysis.analyse_texts(texts, context, forms, lex).orderBy("token_pos").collect()]
+    assert got == [("Udu", "udu", "noun"), (",", ",", "punct"), ("tee", "tee", "noun")]
+
+
+def test_every_token_gets_a_reading(spark, sf001):
+    out = jobs.morphological_analysis(spark, sf001)
+    assert out.filter("lemma IS NULL OR pos_tag IS NULL").isEmpty()

@@ -32,9 +32,9 @@ CASES = [
 @pytest.fixture(scope="module")
 def parsed(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "raw_entry string")
-    title = fe.entry_title("raw_entry", fe.REFERENCE_TITLE_ALIASES)
+    title = fe.entry_title("raw_entry")
     out = (df.select("raw_entry", title.alias("title"), fe.parse_votes("raw_entry").alias("votes"))
-           .select("*", fe.extract_artist("title", fe.REFERENCE_ARTIST_CANON).alias("artist"),
+           .select("*", fe.extract_artist("title").alias("artist"),
                    fe.extract_track("title").alias("track"), fe.slugify("title").alias("slug")))
     return {r["raw_entry"]: r for r in out.collect()}
 
@@ -46,13 +46,15 @@ def test_entry_rules(parsed, case):
     assert (r["title"], r["votes"], r["artist"], r["track"], r["slug"]) == (title, votes, artist, track, slug)
 
 
-def test_defaults_apply_no_aliases(spark):
+def test_known_names_are_unified_unless_lists_are_empty(spark):
     df = spark.createDataFrame([("Vaiko Eplik Ja Eliit - Laul (77)",), ("Terminaator & Mari - X (3)",)],
                                "raw_entry string")
-    rows = df.select(fe.entry_title("raw_entry").alias("t")).select(
-        "t", fe.extract_artist("t").alias("a")).collect()
-    assert [(r.t, r.a) for r in rows] == [("Vaiko Eplik Ja Eliit - Laul", "Vaiko Eplik Ja Eliit"),
-                                         ("Terminaator & Mari - X (3)", "Terminaator & Mari")]
+    known = df.select(fe.entry_title("raw_entry").alias("t")).select("t", fe.extract_artist("t").alias("a")).collect()
+    assert [(r.t, r.a) for r in known] == [("Vaiko Eplik - Laul", "Vaiko Eplik"),
+                                          ("Terminaator & Mari - X (3)", "Terminaator")]
+    plain = df.select(fe.entry_title("raw_entry", ()).alias("t")).select("t", fe.extract_artist("t", ()).alias("a"))
+    assert [(r.t, r.a) for r in plain.collect()] == [("Vaiko Eplik Ja Eliit - Laul", "Vaiko Eplik Ja Eliit"),
+                                                    ("Terminaator & Mari - X (3)", "Terminaator & Mari")]
 
 
 def test_alias_replaces_first_occurrence_only(spark):

@@ -1,5 +1,7 @@
 """CSV and snapshot round trips, stream restarts and the resumable ingest."""
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F

@@ -18,6 +18,11 @@ def test_prefix_key(spark):
         "ilus öö ja", "ilus öö ja", "htu on kä", "hei", "refr] lau", None, None]
 
 
+def test_song_keys_also_start_at_the_signs_between_upper_and_lower_case(spark):
+    values = ["[Refr] laul", "1 _ab c", "Ilus öö"]
+    assert _one(spark, lambda c: ft.prefix_key(c, start=ft.SONG_KEY_START), values) == ["[refr] lau", "_ab c", "ilus öö"]
+
+
 def test_repair_latin1_mojibake(spark):
     # Made-up damaged strings: UTF-8 text decoded once as Latin-1.
     values = ["sÃ¼da", "süda", "šokk", "plain", "Ãœks", None]
