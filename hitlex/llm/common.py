@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlex.session import work_root
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,9 +21,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A saved narrow table, marked for broadcast when its counted rows fit; otherwise left to a shuffle join."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small_side(df: DataFrame, size: int = BROADCAST_BYTES) -> DataFrame:
+    """A saved table, marked for broadcast when the bytes of its rows fit; otherwise left to a shuffle join."""
+    row = F.lit(16)
+    for name, kind in df.dtypes:
+        value = F.col(f"`{name}`")
+        if kind.startswith("array"):
+            row += F.greatest(F.size(value), F.lit(0)) * 8
+        elif kind in ("string", "binary"):
+            row += F.coalesce(F.octet_length(value), F.lit(0))
+        else:
+            row += 8
+    return F.broadcast(df) if (df.agg(F.sum(row.cast("long"))).first()[0] or 0) <= size else df
 
 
 def components(links: DataFrame) -> DataFrame:
