@@ -7,12 +7,13 @@ any task works out alike, so the rank at an offset needs no join.
 
 Sorting every position would move many times the corpus.  Equal strings of 50 bytes also hold
 the same *anchor*, the smallest rank of 16 bytes within them, so neighbouring positions with
-one anchor travel as one row.  Spark sorts these rows by pairs of ranks, in two rounds:
+one anchor travel as one row.  Spark sorts these rows by pairs of ranks: that of a string
+which all positions of the row share, and that of all their text.  Three rounds use ever
+longer shared strings, from the anchor's 16 bytes to 42 and to all 50.  After each round
 
-1. The pair is the anchor and the rank of all text of the row.  Rows whose anchor is found
-   in one text only are unique and drop out.  Equal texts are settled: all but the first
-   document's repeat it.  Left are first texts whose anchor also stands in other texts.
-2. Their positions are ranked one by one at 50 bytes, past which no rank is needed.
+* rows whose shared string is found in one document only are unique and drop out;
+* rows with equal text are settled: all but the first document's repeat it;
+* first texts whose shared string also stands in other texts are left for the next round.
 
 A string common to many documents is reduced to its first document in each task before rows
 are moved, so no common string gathers its documents in one task.
@@ -21,6 +22,7 @@ are moved, so no common string gathers its documents in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from hitlex.llm.common import saved, small_side, table
 from hitlex.llm.wordhash import buffers
 
 ANCHOR = 16
+WIDTH = 9  # positions that share a string in the second round
 SLICE = 1 << 17  # positions ranked at once
 ROWS = 1 << 20  # rows reduced at once
 SPAN = 64  # a place is a first position times this, plus the number of positions that follow it
@@ -47,17 +50,16 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return named
 
 
-def _ranks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the ``ANCHOR`` bytes and of the ``length`` bytes from each position on."""
-    names = data.astype(np.uint64) + np.uint64(1)
-    size, anchors = 1, names
-    while 2 * size <= length:
-        names = _pair(names[:-size], names[size:])
-        size *= 2
-        if size == ANCHOR:
-            anchors = names
-    rest = length - size
-    return anchors, _pair(names[:-rest], names[rest:]) if rest else names
+def _ranks(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each length, the names of the strings of so many bytes from each position on."""
+    names, size, result = data.astype(np.uint64) + np.uint64(1), 1, []
+    for length in sorted(lengths):
+        while 2 * size <= length:
+            names = _pair(names[:-size], names[size:])
+            size *= 2
+        rest = length - size
+        result.append(_pair(names[:-rest], names[rest:]) if rest else names)
+    return result
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -105,7 +107,7 @@ def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]
         data, offsets = buffers(batch["text"])
         docs, own = batch["doc"].to_numpy(), batch["own"].to_numpy()
         for at in range(int(offsets[0]), int(offsets[-1]) - length + 1, SLICE):
-            anchors, ranks = _ranks(data[at:min(at + SLICE + length - 1, int(offsets[-1]))], length)
+            anchors, ranks = _ranks(data[at:min(at + SLICE + length - 1, int(offsets[-1]))], ANCHOR, length)
             least = _smallest(anchors, length - ANCHOR + 1)
             new = np.ones(len(ranks), bool)
             new[1:] = least[1:] != least[:-1]
@@ -125,8 +127,12 @@ def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]
                    (start + at - offsets[row]) * SPAN + more)
 
 
-def _single(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
-    """For each position of the rows' places: two ranks of its string, and place."""
+def _narrowed(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[tuple]:
+    """The positions of undecided places in rows of up to ``width``, with the rank of the string they share.
+
+    Positions fall into rows by their distance from their anchor, so equal strings do so in every text.
+    """
+    shared = length - width + 1
     for batch in batches:
         data, offsets = buffers(batch["text"])
         for row, places in enumerate(batch["places"]):
@@ -136,21 +142,36 @@ def _single(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
             position.sort()
             text = data[offsets[row]:offsets[row + 1]]
             for at in range(0, len(text), SLICE):
-                here = position[np.searchsorted(position, at):np.searchsorted(position, at + SLICE)]
-                if len(here):
-                    anchors, ranks = _ranks(text[at:at + SLICE + length - 1], length)
-                    yield (ranks[here - at], anchors[here - at], np.full(len(here), batch["doc"][row].as_py()),
-                           np.full(len(here), batch["own"][row].as_py()), here * SPAN)
+                here = position[np.searchsorted(position, at):np.searchsorted(position, at + SLICE)] - at
+                if not len(here):
+                    continue
+                anchors, common, ranks = _ranks(text[at:at + SLICE + length - 1], ANCHOR, shared, length)
+                # The low bits of the order give way to the place in the slice.
+                order = (anchors & np.uint64(-2 * SLICE % 2**64)) | np.arange(len(anchors), dtype=np.uint64)
+                anchor = (_smallest(order, length - ANCHOR + 1)[here] & np.uint64(2 * SLICE - 1)).astype(np.int64)
+                begin = anchor - (anchor - here) // width * width  # the shared string lies here for the whole row
+                new = np.ones(len(here), bool)
+                new[1:] = (begin[1:] != begin[:-1]) | (here[1:] != here[:-1] + 1)
+                first = np.flatnonzero(new)
+                more = np.diff(first, append=len(here)) - 1
+                start = here[first]
+                yield (common[begin[first]], _pair(ranks[start], ranks[start + more] + more.astype(np.uint64)),
+                       np.full(len(first), batch["doc"][row].as_py()), np.full(len(first), batch["own"][row].as_py()),
+                       (start + at) * SPAN + more)
 
 
 def _sorted_out(rows: DataFrame) -> DataFrame:
-    """Rows in the order of their pairs of ranks: whether each repeats an earlier document, or is still open."""
+    """Places of each document that repeat an earlier one, and those still undecided, by the order of pairs of ranks."""
     by_pair = Window.partitionBy("rank").orderBy("next")
     first = F.min("doc").over(by_pair.rangeBetween(Window.currentRow, Window.currentRow))
     everything = by_pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    several = F.min("next").over(everything) != F.max("next").over(everything)
+    several = ((F.min("next").over(everything) != F.max("next").over(everything))
+               & (F.min("doc").over(everything) != F.max("doc").over(everything)))
     repeats = F.col("settled") | (F.col("doc") > first)
-    return rows.select("doc", "own", "place", repeats.alias("repeats"), several.alias("several")).where("repeats or several")
+    found = rows.select("doc", "own", "place", repeats.alias("repeats"), several.alias("several")).where("repeats or several")
+    return saved(found.groupBy("doc", "own").agg(
+        F.collect_list(F.when(F.col("repeats"), F.col("place"))).alias("places"),
+        F.collect_list(F.when(~F.col("repeats"), F.col("place"))).alias("undecided")))
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -176,16 +197,15 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _in_bulk(_anchored(batches, length))
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_bulk(_single(batches, length))
+    rounds = [_sorted_out(texts.mapInArrow(anchored, ROW))]
+    for width in (WIDTH, 1):
+        def narrowed(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
+            return _in_bulk(_narrowed(batches, length, width))
 
-    repeats = F.collect_list(F.when(F.col("repeats"), F.col("place"))).alias("places")
-    undecided = F.collect_list(F.when(~F.col("repeats"), F.col("place"))).alias("undecided")
-    first = saved(_sorted_out(texts.mapInArrow(anchored, ROW)).groupBy("doc", "own").agg(repeats, undecided))
-    left = small_side(saved(first.where(F.size("undecided") > 0).select("doc", "own", F.col("undecided").alias("places"))))
-    second = _sorted_out(texts.join(left, ["doc", "own"]).mapInArrow(single, ROW)).groupBy("doc", "own").agg(repeats)
-    both = first.select("doc", "own", "places").union(second).where(F.size("places") > 0)
-    gone = small_side(saved(both.groupBy("doc", "own").agg(F.flatten(F.collect_list("places")).alias("places"))))
+        left = small_side(saved(rounds[-1].where(F.size("undecided") > 0).select("doc", "own", F.col("undecided").alias("places"))))
+        rounds.append(_sorted_out(texts.join(left, ["doc", "own"]).mapInArrow(narrowed, ROW)))
+    every = reduce(DataFrame.union, rounds).where(F.size("places") > 0)
+    gone = small_side(saved(every.groupBy("doc", "own").agg(F.flatten(F.collect_list("places")).alias("places"))))
 
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index("text")]

@@ -60,8 +60,8 @@ def test_removed_bytes_equal_a_search_for_every_string(spark, seed):
 
 def test_ranks_depend_on_the_string_alone():
     data = b"".join(text.encode() for _, text in invented(4))
-    whole = passages._ranks(np.frombuffer(data, np.uint8), 50)[1]
-    part = passages._ranks(np.frombuffer(data[100:400], np.uint8), 50)[1]
+    whole = passages._ranks(np.frombuffer(data, np.uint8), 16, 50)[1]
+    part = passages._ranks(np.frombuffer(data[100:400], np.uint8), 16, 50)[1]
     assert (whole[100:351] == part).all()
 
 
