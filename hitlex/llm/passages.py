@@ -197,6 +197,12 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _in_bulk(_anchored(batches, length))
 
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [_spans(places.values.to_numpy(), length).ravel() for places in batch["places"]]
+            yield pa.RecordBatch.from_arrays([batch["doc"], batch["own"], pa.array(spans, pa.list_(pa.int64()))],
+                                             ["doc", "own", "spans"])
+
     rounds = [_sorted_out(texts.mapInArrow(anchored, ROW))]
     for width in (WIDTH, 1):
         def narrowed(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
@@ -205,7 +211,9 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         left = small_side(saved(rounds[-1].where(F.size("undecided") > 0).select("doc", "own", F.col("undecided").alias("places"))))
         rounds.append(_sorted_out(texts.join(left, ["doc", "own"]).mapInArrow(narrowed, ROW)))
     every = reduce(DataFrame.union, rounds).where(F.size("places") > 0)
-    gone = small_side(saved(every.groupBy("doc", "own").agg(F.flatten(F.collect_list("places")).alias("places"))))
+    covered = every.groupBy("doc", "own").agg(F.flatten(F.collect_list("places")).alias("places")).mapInArrow(
+        merged, "doc long, own long, spans array<long>")
+    gone = small_side(saved(covered))
 
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index("text")]
@@ -215,20 +223,19 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     found = (columns.withColumn("key", key).join(shared, F.col("key") == F.col("shared"), "left")
              .withColumn("same", same_own)
              .join(gone, (F.col("key") == F.col("doc")) & (F.col("same") == F.col("own")), "left")
-             .select(*names, "places"))
+             .select(*names, "spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = buffers(batch[text])
-            spans, kept = [], []
-            for row, places in enumerate(batch["places"]):
-                whole = data[offsets[row]:offsets[row + 1]]
-                found = _spans(places.values.to_numpy(), length) if places.is_valid else np.zeros((0, 2), np.int64)
-                spans.append([{"start": start, "end": end} for start, end in found.tolist()])
-                edges = np.concatenate([[0], found.ravel(), [len(whole)]]).reshape(-1, 2)
-                kept.append(b"".join(whole[start:end].tobytes() for start, end in edges))
+            removed, kept = [], []
+            for row, spans in enumerate(batch["spans"]):
+                whole, spans = data[offsets[row]:offsets[row + 1]], spans.as_py() or []
+                removed.append([{"start": start, "end": end} for start, end in zip(spans[::2], spans[1::2], strict=True)])
+                kept.append(b"".join(whole[end:start].tobytes() for end, start in
+                                     zip([0, *spans[1::2]], [*spans[::2], len(whole)], strict=True)))
             yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in names), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                [*(batch[name] for name in names), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array(kept, pa.binary())], [*names, "removed", "kept"])
 
     fields = ", ".join(f"{name} {kind}" for name, kind in columns.dtypes)
