@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlex.functions import entry as fe
-from hitlex.plans import analysis, charts, ingest, lexical
-from hitlex.session import output_folder
+from hitlex.plans import analysis, charts, ingest, lexical, recrawl
+from hitlex.session import output_folder, saved
 from hitlex.sources import files
 from hitlex.sources import pages as sp
 from hitlex.sources import tables as st
@@ -414,3 +414,35 @@ def analysis_disagreement(spark, source):
 
 def chart_entry_changes(spark, source):
     return ingest.chart_entry_changes(_read(spark, source, "chart_pages"))
+
+
+# -- after a new crawl -------------------------------------------------------------------
+
+def load_current_lyrics(spark: SparkSession, source: str) -> DataFrame:
+    return recrawl.current_lyrics(_read(spark, source, "lyric_pages"), _read(spark, source, "lyric_recrawl"))
+
+
+def _compared_lyrics(spark: SparkSession, source: str) -> DataFrame:
+    return recrawl.compared_lyrics(_read(spark, source, "lyric_pages"), _read(spark, source, "lyric_recrawl"),
+                                   _read(spark, source, "lyric_tokens"))
+
+
+def same_lyrics_pages(spark, source, percent: int = 80):
+    """Groups of lyrics pages that carry nearly the same lyrics under different addresses."""
+    return recrawl.same_lyrics_pages(load_current_lyrics(spark, source), percent)
+
+
+def reanalysis_queue(spark, source):
+    """Lyrics pages whose current lyrics differ from the analysed ones, with the text to analyse."""
+    return recrawl.reanalysis_queue(_compared_lyrics(spark, source))
+
+
+def current_tokens(spark, source, folder: str | None = None):
+    """Store the tokens of all pages with unchanged lyrics under their current fetch, as ``current_tokens``."""
+    return _store(spark, recrawl.current_tokens(_compared_lyrics(spark, source), _read(spark, source, "lyric_tokens")),
+                  _folder(spark, source, folder, "current_tokens"))
+
+
+def artist_name_variants(spark, source):
+    """Pairs of charted artists of which one name holds the other, for the lists of known spellings."""
+    return charts.artist_name_variants(load_entries(spark, source))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hitlex.functions import text as ft
 from hitlex.operators.rows import (complete_grid, dense_order, keep_first, sum_or_zero, top_k,
                                    top_k_per_group)
+from hitlex.session import saved
 
 # Artist profiled by default: the artist holding the most entries of the charts.
 DEFAULT_HOT_ARTIST = "Põhjatäht"
@@ -219,3 +220,32 @@ def text_languages(songs: DataFrame) -> DataFrame:
     # At most one row per language of a year reaches this window.
     total = F.sum("songs").over(Window.partitionBy("year"))
     return counts.select("year", "lang", "songs", (F.col("songs") / total).alias("share"))
+
+
+def artist_name_variants(entries: DataFrame) -> DataFrame:
+    """Pairs of artists where all words of ``base_artist`` stand side by side in ``artist``.
+
+    Words are parts between white space, whatever their case.  Every run of adjacent words of a
+    name is looked up among the whole names, so no two names are compared that don't contain
+    each other.  Of two spellings of the same words the one with more entries is the base,
+    ties going to the smaller.
+    """
+    named = saved(entries.filter(F.col("artist").isNotNull()).groupBy("artist", F.lower("track").alias("track"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    names = saved(named.groupBy("artist").agg(F.sum("n").alias("entries")).select(
+        "artist", "entries", F.filter(F.split(F.lower("artist"), r"(?U)\s+"), lambda w: w != "").alias("words"))
+        .filter(F.size("words") > 0))
+    start = names.select("artist", "entries", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("start"))
+    runs = start.select("artist", "entries", F.size("words").alias("size"), F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("words") - F.col("start") + 1),
+        lambda n: F.slice("words", F.col("start"), n))).alias("words")).distinct()
+    bases = names.select("words", F.col("artist").alias("base_artist"), F.col("entries").alias("base_entries"))
+    order = F.struct(-F.col("base_entries"), "base_artist") < F.struct(-F.col("entries"), "artist")
+    pairs = saved(runs.join(bases, "words").filter(F.col("artist") != F.col("base_artist"))
+                  .filter((F.size("words") < F.col("size")) | order)
+                  .select("artist", "base_artist", "entries", "base_entries"))
+    theirs = named.select("artist", "track").join(pairs.select("artist", "base_artist"), "artist")
+    shared = (theirs.join(named.select(F.col("artist").alias("base_artist"), "track"), ["base_artist", "track"])
+              .groupBy("artist", "base_artist").agg(F.count(F.lit(1)).alias("shared_tracks")))
+    return pairs.join(shared, ["artist", "base_artist"], "left").select(
+        "artist", "base_artist", "entries", "base_entries", F.coalesce("shared_tracks", F.lit(0)).cast("long").alias("shared_tracks"))

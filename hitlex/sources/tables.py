@@ -5,6 +5,7 @@ A source folder holds one Parquet dataset per table, named ``<table>.parquet``:
 * ``stations``: one row per crawled radio station;
 * ``chart_pages``: one row per fetch of a yearly chart page;
 * ``lyric_pages``: one row per fetch of a lyrics page;
+* ``lyric_recrawl``: one row per fetch of a lyrics page in a later crawl;
 * ``lyric_tokens``: one row per token produced by the morphological analyser;
 * ``lexicon``: one row per reading (lemma and part of speech) of a word form.
 """
@@ -60,6 +61,7 @@ SCHEMAS = {
     "stations": STATIONS,
     "chart_pages": CHART_PAGES,
     "lyric_pages": LYRIC_PAGES,
+    "lyric_recrawl": LYRIC_PAGES,
     "lyric_tokens": LYRIC_TOKENS,
     "lexicon": LEXICON,
 }
