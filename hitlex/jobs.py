@@ -10,12 +10,14 @@ stored, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlex.functions import entry as fe
-from hitlex.plans import analysis, charts, ingest, lexical, recrawl
+from hitlex.operators.rows import compare_rows
+from hitlex.plans import analysis, charts, ingest, lexical, recrawl, study
 from hitlex.session import output_folder, saved
 from hitlex.sources import files
 from hitlex.sources import pages as sp
@@ -138,7 +140,7 @@ def ingest_all(spark, source, folder: str | None = None, strict: bool = False):
     songs_df = _store(spark, ingest.attach_texts(entries, texts), out + "/songs")
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name, df in (("entries", entries), ("texts", texts), ("songs", songs_df))]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return reduce(DataFrame.unionAll, counts)
 
 
 def repair_page_encoding(spark, source):
@@ -157,33 +159,19 @@ def refetch_changes(spark, source):
 # -- storage round trips -----------------------------------------------------------
 
 def snapshot_tables(spark, source, folder: str | None = None):
-    """Store entries, texts and songs under ``folder`` by name and load them back.
+    """Store entries, texts and songs under ``folder`` by name, load them back and compare.
 
-    The source tables are persisted while they are written and compared, so
-    pages are parsed once; the three-row summary is computed before the cache
-    is released.
+    Songs are built from the stored entries and texts.  Nothing is cached: stored rows are
+    held against the rows of the plan that wrote them by signed counts, in one pass per table.
     """
     out = _folder(spark, source, folder, "snapshot")
-    entries = load_entries(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
-    texts = load_texts(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
-    song_df = ingest.attach_texts(entries, texts).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    try:
-        written = {"entries": entries, "texts": texts, "songs": song_df}
-        files.save_snapshot(written, out)
-        loaded_tables = files.load_snapshot(spark, out, list(written))
-        for name, df in written.items():
-            loaded = loaded_tables[name]
-            written_n = df.count()
-            loaded_n = loaded.count()
-            same = (written_n == loaded_n and df.exceptAll(loaded).isEmpty()
-                    and loaded.exceptAll(df).isEmpty())
-            rows.append((name, written_n, loaded_n, same))
-    finally:
-        for df in (song_df, texts, entries):
-            df.unpersist()
-    return spark.createDataFrame(
-        rows, "table_name string, rows_written bigint, rows_loaded bigint, equal boolean")
+    written = {"entries": load_entries(spark, source), "texts": load_texts(spark, source)}
+    files.save_snapshot(written, out)
+    written["songs"] = ingest.attach_texts(*files.load_snapshot(spark, out, list(written)).values())
+    files.save_snapshot({"songs": written["songs"]}, out)
+    loaded = files.load_snapshot(spark, out, list(written))
+    compared = [compare_rows(df, loaded[name]).select(F.lit(name).alias("table_name"), "*") for name, df in written.items()]
+    return reduce(DataFrame.unionAll, compared)
 
 
 def songs_csv_export(spark, source, folder: str | None = None):
@@ -446,3 +434,35 @@ def current_tokens(spark, source, folder: str | None = None):
 def artist_name_variants(spark, source):
     """Pairs of charted artists of which one name holds the other, for the lists of known spellings."""
     return charts.artist_name_variants(load_entries(spark, source))
+
+
+# -- the whole study -----------------------------------------------------------------------
+
+def report_all(spark, source, folder: str | None = None, aliases=fe.TITLE_ALIASES, canonical=fe.CANONICAL_ARTISTS,
+               excluded_titles=(), min_freq: int = 5, max_words: int = 200, terms: int = 20, largest: int = 3,
+               smallest: int = 1, artists: int = 25, leaders: int = 20, highlight: int = 5):
+    """Run the study from stored pages and tokens to the tables behind its plots, stored in ``folder``.
+
+    Writes ``word_clouds``, ``rank_shift``, ``vocabulary_report``, ``artist_heatmap`` and
+    ``vote_leaderboard`` in the place of earlier ones, and returns the rows stored of each.  Pages
+    are parsed once.  ``excluded_titles`` are left out of the vocabulary report.
+    """
+    songs = saved(ingest.attach_texts(load_entries(spark, source, aliases, canonical), load_texts(spark, source)).drop("text"))
+    tables = study.report_tables(songs, _read(spark, source, "lyric_tokens"), min_freq, max_words, terms, excluded_titles,
+                                 largest, smallest, artists, leaders, highlight)
+    return _stored_counts(spark, tables, _folder(spark, source, folder, "reports"))
+
+
+def _stored_counts(spark, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Store tables by name and count the rows stored."""
+    counts = [_store(spark, df, f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    return reduce(DataFrame.unionAll, counts)
+
+
+def song_themes(spark, source, k: int = 12, folder: str | None = None):
+    """Group the Estonian songs into themes by their words, and store each theme's ``theme_lemmas``."""
+    out = _folder(spark, source, folder, "themes")
+    themes, means = study.song_themes(load_content_terms(spark, source), k)
+    files.write_table(study.leading_lemmas(means), out + "/theme_lemmas")
+    return _store(spark, themes, out + "/song_themes")

@@ -132,3 +132,17 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], time_col: str, tie_col
     outer_w = Window.partitionBy(*keys).orderBy("_bucket")
     across = ends.select(*keys, F.lag("last").over(outer_w).alias("prev"), F.col("first").alias("cur"))
     return inner.unionByName(across).filter(F.col("prev").isNotNull())
+
+
+def compare_rows(written: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row ``(rows_written, rows_loaded, equal)``: whether both tables hold the same rows equally often.
+
+    Rows of one table count up and those of the other down, so equal rows cancel out; both are
+    grouped together once, after counting inside each task.
+    """
+    both = written.select("*", F.lit(1).alias("_up"), F.lit(0).alias("_down")).unionAll(
+        loaded.select(*written.columns, F.lit(0).alias("_up"), F.lit(1).alias("_down")))
+    rows = both.groupBy(*written.columns).agg(F.sum("_up").alias("_up"), F.sum("_down").alias("_down"))
+    return rows.agg(F.coalesce(F.sum("_up"), F.lit(0)).cast("long").alias("rows_written"),
+                    F.coalesce(F.sum("_down"), F.lit(0)).cast("long").alias("rows_loaded"),
+                    F.coalesce(F.every(F.col("_up") == F.col("_down")), F.lit(True)).alias("equal"))
