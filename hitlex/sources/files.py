@@ -1,11 +1,15 @@
 """File sinks and sources: Parquet tables and the CSV hand-off formats.
 
 A stored table is a plain folder of Parquet or CSV files that any reader can
-open.  Writing it again replaces its rows: the new files are written to a
-hidden folder below the table first, so a failed run changes nothing and a job
-may read the table that it rewrites; then the earlier files move to a hidden
-``_earlier-<id>`` folder and the new ones take their place.  Nothing is deleted;
-the owner of the storage prunes earlier files.
+open.  Writing it again replaces its rows in steps that a stopped run can't leave
+half done: the new files are written to a hidden folder below the table; renaming that
+folder to ``_ready-<run>`` decides that they count; then the earlier files move to a
+hidden ``_earlier-<run>`` folder and the new ones take their place.  If a run stops on the
+way, the next one that reads or writes the table through this module finishes the moves.
+Nothing is deleted; the owner of the storage prunes earlier files.
+
+A keyed table spreads its rows over buckets by a hash of their keys, one folder each.
+:func:`merge_rows` adds rows to such a table and rewrites the buckets they fall into only.
 
 Two CSV dialects are supported, both UTF-8 with a header and ``"`` quotes that
 are doubled inside fields:
@@ -21,11 +25,15 @@ A text field equal to the literal ``NA`` reads back as NULL.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET = "_bucket"
+BUCKETS = 64
+
 _CSV_COMMON = {
     "header": "true",
     "quote": '"',
@@ -37,24 +45,93 @@ _CSV_COMMON = {
 }
 
 
-def _replace(df: DataFrame, path: str, write: Callable[[DataFrameWriter, str], None]) -> None:
-    """Write ``df`` and put its files in the place of those that ``path`` holds."""
-    path, run = path.rstrip("/"), uuid.uuid4().hex
-    write(df.write.mode("errorifexists"), f"{path}/_new-{run}")
-    spark = df.sparkSession
+def _storage(spark: SparkSession, path: str):
+    """The file system of a path, and its constructor for paths."""
     folder = spark._jvm.org.apache.hadoop.fs.Path
-    storage = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return folder(path).getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
-    def move(source: str, target: str) -> None:
-        files = [f.getPath() for f in storage.listStatus(folder(source)) if f.getPath().getName().startswith("part-")]
-        if files:
-            storage.mkdirs(folder(target))
-        for file in files:
-            if not storage.rename(file, folder(f"{target}/{file.getName()}")):
-                raise OSError(f"cannot move {file} to {target}")
 
-    move(path, f"{path}/_earlier-{run}")
-    move(f"{path}/_new-{run}", path)
+def _rename(storage, source, target) -> None:
+    if not storage.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _replace(df: DataFrame, path: str, write: Callable[[DataFrameWriter, str], None], parts: Sequence[str] = ()) -> None:
+    """Write ``df`` and put its files in the place of those in ``path``, or in the folders ``parts`` below it."""
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    write(df.write.mode("errorifexists"), f"{path}/_new-{run}")
+    storage, folder = _storage(df.sparkSession, path)
+    for part in parts:  # a part without new rows loses its earlier ones
+        storage.mkdirs(folder(f"{path}/_new-{run}/{part}"))
+    finish_moves(df.sparkSession, path)
+    _rename(storage, folder(f"{path}/_new-{run}"), folder(f"{path}/_ready-{run}"))
+    finish_moves(df.sparkSession, path)
+
+
+def finish_moves(spark: SparkSession, path: str) -> None:
+    """Put new files that a run has made ready in their place; earlier files are those without the run in their names."""
+    path = path.rstrip("/")
+    storage, folder = _storage(spark, path)
+    if not storage.exists(folder(path)):
+        return
+
+    def names(at: str, start: str) -> list[str]:
+        at = folder(at)
+        found = [f.getPath().getName() for f in storage.listStatus(at)] if storage.exists(at) else []
+        return [name for name in found if name.startswith(start)]
+
+    for ready in names(path, "_ready-"):
+        run = ready.removeprefix("_ready-")
+        for part in names(f"{path}/{ready}", f"{BUCKET}=") or [""]:
+            inside, earlier = f"{path}/{part}".rstrip("/"), f"{path}/_earlier-{run}/{part}".rstrip("/")
+            storage.mkdirs(folder(earlier))
+            storage.mkdirs(folder(inside))
+            for name in names(inside, "part-"):
+                if run not in name:
+                    _rename(storage, folder(f"{inside}/{name}"), folder(f"{earlier}/{name}"))
+            for name in names(f"{path}/{ready}/{part}".rstrip("/"), "part-"):
+                _rename(storage, folder(f"{path}/{ready}/{part}/{name}"), folder(f"{inside}/{name.replace('part-', f'part-{run}-', 1)}"))
+        _rename(storage, folder(f"{path}/{ready}"), folder(f"{path}/_earlier-{run}/_moved"))
+
+
+def in_buckets(df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+    """``df`` with the bucket of each row by a hash of its keys."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
+def write_buckets(df: DataFrame, path: str, touched: Sequence[int]) -> None:
+    """Replace the ``touched`` buckets of the keyed table at ``path`` by the rows of ``df``, which name their bucket."""
+    if touched:
+        _replace(df.repartition(BUCKET), path, lambda writer, folder: writer.partitionBy(BUCKET).parquet(folder),
+                 [f"{BUCKET}={bucket}" for bucket in touched])
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, touched: Sequence[int] | None = None) -> DataFrame:
+    """Rows of a keyed table with their buckets, of the ``touched`` ones only if given; none if there is no table yet."""
+    finish_moves(spark, path)
+    storage, folder = _storage(spark, path)
+    schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    if not storage.exists(folder(path)):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if touched is None else rows.filter(F.col(BUCKET).isin(list(touched)))
+
+
+def merge_rows(new: DataFrame, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame],
+               buckets: int = BUCKETS) -> list[int]:
+    """Add the rows of ``new``, a saved table, to the keyed table at ``path``; returns the buckets rewritten.
+
+    ``combine`` gets the earlier and new rows of those buckets together and decides what stays; it
+    must give the same when rows are added again, so that a stopped run can be repeated.  All runs
+    on one table need the same number of ``buckets``.
+    """
+    new = in_buckets(new, keys, buckets)
+    touched = sorted(row[0] for row in new.select(BUCKET).distinct().collect())
+    if touched:
+        schema = T.StructType([f for f in new.schema.fields if f.name != BUCKET])
+        earlier = read_buckets(new.sparkSession, path, schema, touched)
+        write_buckets(in_buckets(combine(earlier.unionByName(new).drop(BUCKET)), keys, buckets), path, touched)
+    return touched
 
 
 def write_table(df: DataFrame, path: str) -> str:
@@ -64,19 +141,12 @@ def write_table(df: DataFrame, path: str) -> str:
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The rows of a stored table."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def read_appended(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """An append-only Parquet folder (logs and records) as written."""
+    """The rows of a stored table, keyed or not."""
+    finish_moves(spark, path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(path).drop(BUCKET)
 
 
 def save_snapshot(tables: dict[str, DataFrame], folder: str) -> None:
@@ -97,6 +167,7 @@ def write_csv(df: DataFrame, path: str, sep: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:
+    finish_moves(spark, path)
     return (spark.read.schema(schema).options(**_CSV_COMMON, sep=sep)
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 

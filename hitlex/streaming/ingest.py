@@ -1,72 +1,75 @@
 """Incremental ingest: Structured Streaming over arriving fetches and a
 resumable batch ingest.
 
-Both keep an append-only *fetch log* (one row per usable fetch with the nodes
-extracted from its page) and materialise the current tables from it: for each
-key the log row of the latest fetch by ``fetched_at`` (ties by larger
-``fetch_id``) wins.  This makes the upsert order-independent: a late, older
-fetch is logged but never wins, and a fetch logged twice after a restart
-collapses to one row before it is exploded.
-
-* Streams write the log with the Parquet file sink, whose commit log and the
-  query checkpoint make each micro-batch land exactly once; a restart resumes
-  after the last committed batch.
-* :func:`ingest_resume` records the ``fetch_id`` of every fetch it applied
-  (after the log rows are written), so a run only touches fetches not yet
-  recorded and a run stopped half-way is simply repeated.
+Both keep keyed tables (see :mod:`hitlex.sources.files`).  New fetches are parsed once and
+merged by key: of a chart's station and year, and of a lyrics page, the latest fetch by
+``fetched_at`` stays, ties going to the larger ``fetch_id``; of a token's copies the same
+one stays as in :func:`hitlex.plans.lexical.dedupe_tokens`.  The merge gives the same
+whatever order rows arrive in and however often, so a late, older fetch never wins and a
+stopped batch is simply applied again.  Only buckets with new rows are rewritten, so the
+work of a run grows with what has arrived, not with what is stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from hitlex.operators.joins import small_side
 from hitlex.plans import ingest, lexical
-from hitlex.session import output_folder
+from hitlex.session import output_folder, saved
 from hitlex.sources import files
 from hitlex.sources import pages as sp
 from hitlex.sources import tables as st
 
 APPLIED = T.StructType([T.StructField("kind", T.StringType()), T.StructField("fetch_id", T.LongType())])
+CHART_KEY, PAGE_KEY = ("station_id", "year"), ("page_url",)
+CHART_FETCH = T.StructType([
+    T.StructField("page_url", T.StringType()), T.StructField("station_id", T.LongType()),
+    T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("year", T.IntegerType()), T.StructField("cells", T.ArrayType(T.StringType()))])
+LYRIC_FETCH = T.StructType([
+    T.StructField("page_url", T.StringType()), T.StructField("fetch_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("blocks", T.ArrayType(T.StringType()))])
 
 
-def latest_per_key(log: DataFrame, keys) -> DataFrame:
-    """Log rows of the latest fetch of each key; repeated log rows of a fetch
-    (identical by construction) collapse to one."""
-    once = log.dropDuplicates(["fetch_id"])
-    winners = (once.groupBy(*keys).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
-               .select(F.col("w.fetch_id").alias("fetch_id")))
-    return once.join(winners, "fetch_id", "left_semi")
+def latest_per_key(fetches: DataFrame, keys) -> DataFrame:
+    """The latest fetch of each key; copies of a fetch are equal and count once."""
+    rest = [c for c in fetches.columns if c not in keys]
+    latest = F.max_by(F.struct(*rest), F.struct("fetched_at", "fetch_id")).alias("latest")
+    return fetches.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*fetches.columns)
 
 
-def entries_from_log(chart_log: DataFrame, stations: DataFrame) -> DataFrame:
-    """Entries of the current fetch of each station and year."""
-    current = latest_per_key(chart_log, ["station_id", "year"])
-    return ingest.parse_entries(ingest.explode_cells(current), stations)
+def apply_charts(chart_pages: DataFrame, stations: DataFrame, base: str) -> None:
+    """Merge chart page fetches into ``chart_fetches`` and bring ``entries`` up to date in the same buckets."""
+    parsed = saved(ingest.chart_cell_arrays(chart_pages.filter(sp.usable(chart_pages))))
+    touched = files.merge_rows(parsed, base + "/chart_fetches", CHART_KEY, lambda rows: latest_per_key(rows, CHART_KEY))
+    current = files.read_buckets(parsed.sparkSession, base + "/chart_fetches", CHART_FETCH, touched)
+    entries = ingest.parse_entries(ingest.explode_cells(current), stations)
+    files.write_buckets(files.in_buckets(entries, CHART_KEY), base + "/entries", touched)
 
 
-def texts_from_log(lyric_log: DataFrame) -> DataFrame:
-    """Text blocks of the current fetch of each lyrics page."""
-    return ingest.explode_blocks(latest_per_key(lyric_log, ["page_url"]))
+def apply_lyrics(lyric_pages: DataFrame, base: str) -> None:
+    """Merge lyrics page fetches into ``lyric_fetches`` and bring ``texts`` up to date in the same buckets."""
+    parsed = saved(ingest.lyric_block_arrays(lyric_pages.filter(sp.usable(lyric_pages))))
+    touched = files.merge_rows(parsed, base + "/lyric_fetches", PAGE_KEY, lambda rows: latest_per_key(rows, PAGE_KEY))
+    current = files.read_buckets(parsed.sparkSession, base + "/lyric_fetches", LYRIC_FETCH, touched)
+    files.write_buckets(files.in_buckets(ingest.explode_blocks(current), PAGE_KEY), base + "/texts", touched)
 
 
-def _stream(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Stream one table of a source folder, stored as one file or a folder of files.
+def _run_available(spark: SparkSession, source: str, name: str, base: str, apply: Callable[[DataFrame], None]) -> None:
+    """Apply everything of one input table that has arrived since the last run, then stop.
 
     The path is given as a glob (its last character as a one-letter class) so
     the file source accepts a single file as well as a folder.
     """
     path = st.table_path(source, name)
-    return spark.readStream.schema(st.SCHEMAS[name]).parquet(path[:-1] + "[" + path[-1] + "]")
-
-
-def _run_available(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Process everything available now into a Parquet sink, then stop."""
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(path))
+    stream = spark.readStream.schema(st.SCHEMAS[name]).parquet(path[:-1] + "[" + path[-1] + "]")
+    query = (stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+             .option("checkpointLocation", base + "/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -74,84 +77,56 @@ def _base(spark, source, folder, name) -> str:
     return folder.rstrip("/") if folder else output_folder(spark, source, name)
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return files.read_buckets(spark, path, schema).drop(files.BUCKET)
+
+
 def token_stream_ingest(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Stream analyser tokens into a table with one row per ``(fetch_id, token_pos)``.
 
-    The stream appends to a log and keeps no state; the table is built from the
-    log, so that of differing copies the same one stays whatever order they
-    arrive in, also after a restart.
+    The stream keeps no state: new tokens are merged with the stored ones of their fetches' buckets.
     """
     base = _base(spark, source, folder, "token_stream")
-    _run_available(_stream(spark, source, "lyric_tokens"), base + "/token_log", base + "/_checkpoint")
-    files.write_table(lexical.dedupe_tokens(spark.read.parquet(base + "/token_log")).drop("copies"), base + "/tokens")
-    return files.read_stored(spark, base + "/tokens")
+
+    def one_copy(tokens: DataFrame) -> DataFrame:
+        return lexical.dedupe_tokens(tokens).drop("copies")
+
+    _run_available(spark, source, "lyric_tokens", base, lambda batch: files.merge_rows(
+        saved(one_copy(batch)), base + "/tokens", ["fetch_id"], one_copy))
+    return _stored(spark, base + "/tokens", st.LYRIC_TOKENS)
 
 
 def chart_stream_ingest(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Stream chart page fetches into an entries table upserted by station and year."""
     base = _base(spark, source, folder, "chart_stream")
-    pages = _stream(spark, source, "chart_pages")
-    _run_available(ingest.chart_cell_arrays(pages.filter(sp.usable(pages))),
-                   base + "/fetch_log", base + "/_checkpoint")
-    log = spark.read.parquet(base + "/fetch_log")
-    entries = entries_from_log(log, st.read_table(spark, source, "stations"))
-    files.write_table(entries, base + "/entries")
-    return files.read_stored(spark, base + "/entries")
+    stations = st.read_table(spark, source, "stations")
+    _run_available(spark, source, "chart_pages", base, lambda batch: apply_charts(batch, stations, base))
+    return _stored(spark, base + "/entries", st.ENTRIES)
 
 
 def lyrics_stream_ingest(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Stream lyrics page fetches into a texts table upserted by page address."""
     base = _base(spark, source, folder, "lyrics_stream")
-    pages = _stream(spark, source, "lyric_pages")
-    _run_available(ingest.lyric_block_arrays(pages.filter(sp.usable(pages))),
-                   base + "/fetch_log", base + "/_checkpoint")
-    texts = texts_from_log(spark.read.parquet(base + "/fetch_log"))
-    files.write_table(texts, base + "/texts")
-    return files.read_stored(spark, base + "/texts")
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   empty_schema: T.StructType | None = None) -> DataFrame:
-    try:
-        return files.read_appended(spark, path, schema)
-    except AnalysisException:
-        return spark.createDataFrame([], empty_schema or schema)
-
-
-CHART_LOG = T.StructType([
-    T.StructField("page_url", T.StringType()), T.StructField("station_id", T.LongType()),
-    T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("year", T.IntegerType()), T.StructField("cells", T.ArrayType(T.StringType()))])
-LYRIC_LOG = T.StructType([
-    T.StructField("page_url", T.StringType()), T.StructField("fetch_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("blocks", T.ArrayType(T.StringType()))])
+    _run_available(spark, source, "lyric_pages", base, lambda batch: apply_lyrics(batch, base))
+    return _stored(spark, base + "/texts", st.TEXTS)
 
 
 def ingest_resume(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
-    """Apply every chart and lyrics fetch not applied before, then rebuild the
-    current entries and texts tables; returns the entries.
+    """Apply every chart and lyrics fetch not applied before to ``entries`` and ``texts``; returns the entries.
 
-    Order of writes per run: fetch logs, then the record of applied fetch ids,
-    then the materialised tables.  A run stopped anywhere is repeated by the
-    next one without loss, and the logs' duplicate rows collapse per fetch.
+    New fetches are found by their ids alone, and only their pages are parsed.  Their ids are
+    recorded in ``applied`` once the tables hold them, so a stopped run is repeated without loss.
     """
     base = _base(spark, source, folder, "ingest_state")
-    applied = _read_or_empty(spark, base + "/applied", APPLIED)
-    fresh = {}
+    applied = files.read_buckets(spark, base + "/applied", APPLIED).drop(files.BUCKET)
     for kind, name in (("chart", "chart_pages"), ("lyrics", "lyric_pages")):
+        pages = st.read_table(spark, source, name)
         done = applied.filter(F.col("kind") == kind).select("fetch_id")
-        fresh[kind] = st.read_table(spark, source, name).join(done, "fetch_id", "left_anti")
-    chart_new, lyric_new = fresh["chart"], fresh["lyrics"]
-    ingest.chart_cell_arrays(chart_new.filter(sp.usable(chart_new))) \
-        .write.mode("append").parquet(base + "/chart_log")
-    ingest.lyric_block_arrays(lyric_new.filter(sp.usable(lyric_new))) \
-        .write.mode("append").parquet(base + "/lyric_log")
-    (chart_new.select(F.lit("chart").alias("kind"), "fetch_id")
-     .unionByName(lyric_new.select(F.lit("lyrics").alias("kind"), "fetch_id"))
-     .write.mode("append").parquet(base + "/applied"))
-    chart_log = _read_or_empty(spark, base + "/chart_log", empty_schema=CHART_LOG)
-    lyric_log = _read_or_empty(spark, base + "/lyric_log", empty_schema=LYRIC_LOG)
-    files.write_table(texts_from_log(lyric_log), base + "/texts")
-    files.write_table(entries_from_log(chart_log, st.read_table(spark, source, "stations")),
-                      base + "/entries")
-    return files.read_stored(spark, base + "/entries")
+        fresh = saved(pages.select("fetch_id").join(done, "fetch_id", "left_anti"))
+        new_pages = pages.join(small_side(fresh), "fetch_id", "left_semi").select(*pages.columns)
+        if kind == "chart":
+            apply_charts(new_pages, st.read_table(spark, source, "stations"), base)
+        else:
+            apply_lyrics(new_pages, base)
+        fresh.select(F.lit(kind).alias("kind"), "fetch_id").write.mode("append").parquet(base + "/applied")
+    return _stored(spark, base + "/entries", st.ENTRIES)

@@ -1,6 +1,7 @@
 """CSV and snapshot round trips, stream restarts and the resumable ingest."""
 
 import os
+import pathlib
 
 import pandas as pd
 import pytest
@@ -182,3 +183,46 @@ def test_streamed_tokens_keep_the_same_copy_as_the_batch_job(spark, scratch):
         wanted = lexical.dedupe_tokens(spark.read.parquet(table)).drop("copies")
         assert sorted(map(str, streamed.collect())) == sorted(map(str, wanted.select(streamed.columns).collect()))
     assert streamed.filter("token_pos = 0").first().word == "a"
+
+
+def _bucket_files(path):
+    return {str(f.relative_to(path)) for f in pathlib.Path(path).glob("_bucket=*/part-*")}
+
+
+def test_one_new_page_rewrites_one_bucket_and_parses_no_old_page(spark, sf001, scratch):
+    first, second, state = scratch + "/first", scratch + "/second", scratch + "/state"
+    new = pd.read_parquet(f"{sf001}/lyric_pages.parquet").query("http_status == 200").fetch_id.max()
+    _split_folder(spark, sf001, first, lambda d: d.fetch_id != new)
+    _split_folder(spark, sf001, second, lambda d: d.fetch_id > -1)
+    streams.ingest_resume(spark, first, folder=state)
+    before = {name: _bucket_files(f"{state}/{name}") for name in ("texts", "lyric_fetches", "entries", "chart_fetches")}
+    # Made up to show that they aren't read again: all old pages of the second input hold other text.
+    pages = pd.read_parquet(second + "/lyric_pages.parquet")
+    pages.loc[(pages.fetch_id != new) & pages.html.notna(), "html"] = "<style></style><table><tr><td>other</td></tr></table>"
+    pages.to_parquet(second + "/lyric_pages.parquet")
+    streams.ingest_resume(spark, second, folder=state)
+    for name, earlier in before.items():
+        changed = {file.split("/")[0] for file in earlier ^ _bucket_files(f"{state}/{name}")}
+        assert len(changed) == (name in ("texts", "lyric_fetches")), name
+    texts, exp = files.read_stored(spark, state + "/texts"), jobs.load_texts(spark, sf001)
+    assert texts.exceptAll(exp).isEmpty() and exp.exceptAll(texts).isEmpty()
+
+
+@pytest.mark.parametrize("moved", [0, 1, 2, 3])
+def test_a_stopped_replacement_is_finished_by_the_next_reader(spark, scratch, monkeypatch, moved):
+    path, keys = scratch + "/table", ["k"]
+    def latest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+    files.merge_rows(spark.createDataFrame([(i, 1) for i in range(20)], "k int, v int"), path, keys, latest, 4)
+    rename, left = files._rename, [moved]
+    def stops(storage, source, target):
+        if left[0] == 0:
+            raise OSError("stopped")
+        left[0] -= 1
+        rename(storage, source, target)
+    monkeypatch.setattr(files, "_rename", stops)
+    with pytest.raises(OSError, match="stopped"):
+        files.merge_rows(spark.createDataFrame([(3, 2), (4, 2)], "k int, v int"), path, keys, latest, 4)
+    monkeypatch.setattr(files, "_rename", rename)
+    got = {r.k: r.v for r in files.read_stored(spark, path).collect()}
+    assert got == {i: 2 if moved and i in (3, 4) else 1 for i in range(20)}  # all or nothing
