@@ -1,61 +1,16 @@
-"""Helpers shared by the corpus operators: table access, checked broadcasts, connected components."""
+"""Helpers shared by the corpus operators: table access, saved tables, checked broadcasts, connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hitlex.session import work_root
+from hitlex.operators.graph import components
+from hitlex.operators.joins import small_side
+from hitlex.session import saved
 
-BROADCAST_BYTES = 64 << 20
+__all__ = ["components", "saved", "small_side", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a source folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost nothing."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
-def small_side(df: DataFrame, size: int = BROADCAST_BYTES) -> DataFrame:
-    """A saved table, marked for broadcast when the bytes of its rows fit; otherwise left to a shuffle join."""
-    row = F.lit(16)
-    for name, kind in df.dtypes:
-        value = F.col(f"`{name}`")
-        if kind.startswith("array"):
-            row += F.greatest(F.size(value), F.lit(0)) * 8
-        elif kind in ("string", "binary"):
-            row += F.coalesce(F.octet_length(value), F.lit(0))
-        else:
-            row += 8
-    return F.broadcast(df) if (df.agg(F.sum(row.cast("long"))).first()[0] or 0) <= size else df
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of the undirected links ``(a, b)``: ``(node, component)``.
-
-    ``component`` is the smallest node of the component.  Alternates the large-star and
-    small-star steps, which turn any graph into stars in a logarithmic number of rounds;
-    every round is an aggregate and a join, so no component is gathered in one task.
-    """
-    stars = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                  .where("u <> v").distinct())
-    state = None
-    while True:
-        both = stars.union(stars.select("v", "u"))
-        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .union(lowest.select("u", "m")).where("u <> v").distinct())
-        stars = saved(small)
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        stars.select("v", "v").distinct())
