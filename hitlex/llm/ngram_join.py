@@ -82,8 +82,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5) ->
     lists = shared.select("token", "grp", "n", "pos").union(own)
     # Lists whose members are not all connected: the members outside the usual component meet all others.
     label = saved(known.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high")))
+    # Near copies share many shingles, whose lists hold the same groups: the first of equal lists makes all their pairs.
+    alike = [F.bit_xor(F.xxhash64("grp")).alias("one"), F.bit_xor(F.xxhash64("grp", F.lit(1))).alias("two"), F.count("*").alias("size")]
     split = saved(lists.join(small_side(label), "grp").groupBy("token").agg(
-        F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("token"))
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pos").alias("place"), *alike).where("low <> high")
+        .groupBy("one", "two", "size").agg(F.min(F.struct("place", "token")).alias("first")).select("first.token"))
     members = saved(lists.join(small_side(split), "token", "left_semi").select("token", "grp", "n", "pos")
                     .join(known.select("grp", "doc", "label"), "grp"))
     usual = members.groupBy("token").agg(F.mode("label", True).alias("usual"))
