@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlex.functions import entry as fe
+from hitlex.functions import text as ft
 from hitlex.operators.rows import compare_rows
 from hitlex.plans import analysis, charts, ingest, lexical, recrawl, study
 from hitlex.session import output_folder, saved
@@ -453,6 +454,27 @@ def report_all(spark, source, folder: str | None = None, aliases=fe.TITLE_ALIASE
     return _stored_counts(spark, tables, _folder(spark, source, folder, "reports"))
 
 
+def refresh_study(spark, source, folder: str | None = None, aliases=fe.TITLE_ALIASES, canonical=fe.CANONICAL_ARTISTS,
+                  excluded_titles=(), min_freq: int = 5, max_words: int = 200, terms: int = 20, largest: int = 3,
+                  smallest: int = 1, artists: int = 25, leaders: int = 20, highlight: int = 5):
+    """Bring the whole study up to date after a new crawl; returns the token table.
+
+    Stores ``tokens`` (the words of every page's current lyrics, analysed anew only where they
+    changed), ``songs`` with these lyrics as the only text of their address, and the tables of
+    :func:`report_all` built from both.
+    """
+    out = _folder(spark, source, folder, "refreshed")
+    tokens = _store(spark, recrawl.refreshed_tokens(saved(_compared_lyrics(spark, source)), _read(spark, source, "lyric_tokens"),
+                                                    _read(spark, source, "lexicon")), out + "/tokens")
+    texts = load_current_lyrics(spark, source).select(
+        "page_url", "fetch_id", F.lit(0).alias("node_pos"), "text", ft.language_tag("text").alias("lang"))
+    songs_df = _store(spark, ingest.attach_texts(load_entries(spark, source, aliases, canonical), texts), out + "/songs")
+    for name, df in study.report_tables(songs_df, tokens, min_freq, max_words, terms, excluded_titles, largest, smallest,
+                                        artists, leaders, highlight).items():
+        files.write_table(df, f"{out}/{name}")
+    return tokens
+
+
 def _stored_counts(spark, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Store tables by name and count the rows stored."""
     counts = [_store(spark, df, f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
