@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hitlex.functions import entry as fe
 from hitlex.functions import text as ft
 from hitlex.operators.rows import compare_rows
-from hitlex.plans import analysis, charts, ingest, lexical, recrawl, study
+from hitlex.plans import analysis, charts, ingest, lexical, recrawl, study, votes
 from hitlex.session import output_folder, saved
 from hitlex.sources import files
 from hitlex.sources import pages as sp
@@ -488,3 +488,14 @@ def song_themes(spark, source, k: int = 12, folder: str | None = None):
     themes, means = study.song_themes(load_content_terms(spark, source), k)
     files.write_table(study.leading_lemmas(means), out + "/theme_lemmas")
     return _store(spark, themes, out + "/song_themes")
+
+
+def repaired_votes(spark, source, folder: str | None = None):
+    """Estimate missing and misread votes from the rest of their chart, and store each artist's total.
+
+    Stores the entries as ``repaired_votes`` and the totals as ``artist_fixed_votes``.
+    """
+    out = _folder(spark, source, folder, "votes")
+    repaired = _store(spark, votes.repaired_votes(load_entries(spark, source)), out + "/repaired_votes")
+    files.write_table(votes.artist_totals(repaired), out + "/artist_fixed_votes")
+    return repaired
