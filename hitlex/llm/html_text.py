@@ -76,7 +76,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self.pieces.append(" ") if tag in ("br", "wbr") else tag not in INLINE and self._end_block()
+            self.pieces.append(" ") if tag == "br" else tag not in INLINE and self._end_block()
             return
         if tag == "body":
             self.silent = 0

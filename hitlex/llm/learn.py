@@ -18,7 +18,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
         F.col("doc_id").alias("labelled"), F.col("label").cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("labelled"), "labelled").limit(rows)
     return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled"]).select(
-        F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"), "label")
+        F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"), chosen["label"])
 
 
 def logistic(x: np.ndarray, y: np.ndarray, lasso: float = 0.0, ridge: float = 0.0,

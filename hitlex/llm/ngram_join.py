@@ -235,5 +235,5 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     # Only texts whose id occurs again are moved.
     again = small_side(saved(docs.groupBy(F.col("doc_id").alias("again")).agg(F.count("*").alias("times")).where("times > 1")
                              .select("again")))
-    same = F.col("doc_id").eqNullSafe(F.col("again"))
+    same = left["doc_id"].eqNullSafe(again["again"])
     return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
