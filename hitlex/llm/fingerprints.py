@@ -3,16 +3,16 @@
 The lexicon holds the terms within a band of inverse document frequency: neither the words
 of nearly every text nor the rare ones, which are often typing errors.  The band bounds its
 size, as the documents' average length over the smallest share of documents of a term.
-Every component of a fingerprint uses its own family of random sub-lexicons, each half as
-large as the one before: the terms whose hash starts like the family's pattern.  A document
-takes the smallest of a family in which it has a term, and the component is the hash of its
-sorted distinct terms there.  The share of equal components tells how alike two texts are.
+Every component of a fingerprint belongs to one random subset of the lexicon, the same for all
+documents, and is the hash of all the document's sorted distinct terms in that subset.  The
+subsets hold a 128th, a 512th or a 2048th of the lexicon: small ones tell how much of a long text
+is the same, large ones serve short texts.  A document without a term of a subset has no such
+component.  The share of equal components, among those that either text has, tells how alike
+two texts are.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from pyspark.sql.window import Window
 
 from hitlex.llm.common import saved, table
 
-FAMILIES = 16
-_random = random.Random(20)
-PATTERNS = tuple(_random.getrandbits(62) for _ in range(FAMILIES))
+# The lexicon is dealt at random into 2^7, 2^9 and 2^11 parts; sixteen parts of each deal are subsets.
+DEALS = (7, 9, 11)
+PARTS = 16
 
 
 def _terms(text: Column) -> Column:
@@ -43,33 +43,38 @@ def learn_lexicon(docs: DataFrame, rarest: float = 0.001, commonest: float = 0.1
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str, lexicon: list[int]) -> DataFrame:
-    """``docs`` with the array ``name``: one hash of column ``text`` for each family.
+    """``docs`` with the array ``name``: one hash of column ``text`` for each subset, null without a term in it.
 
-    A text without lexicon terms is hashed as a whole.
+    A text without a term in any subset is hashed as a whole.
     """
-    terms, whole = f"{name}_terms", F.xxhash64(F.lower(F.col(text)))
+    terms, whole = f"{name}_terms", F.shiftright(F.xxhash64(F.lower(F.col(text))), 32).cast("int")
     inside = F.expr(f"filter({terms}, t -> t IN ({', '.join(map(str, lexicon)) or 'NULL'}))")
 
-    def component(pattern: int) -> Column:
-        apart = F.transform(F.col(terms), lambda t: F.shiftrightunsigned(t, 2).bitwiseXOR(F.lit(pattern)))
-        nearest = F.transform(F.array(apart), lambda d: F.struct(
-            d.alias("apart"), F.pow(F.lit(2.0), F.floor(F.log2(F.array_min(d) + 1)) + 1).alias("bound")))
-        # Terms below the bound agree with the pattern in as many first bits as the nearest one.
-        return F.transform(nearest, lambda n: F.xxhash64(F.sort_array(F.filter(n["apart"], lambda d: d < n["bound"]))))[0]
+    def deal(first_bit: int, bits: int) -> Column:
+        """Hashes of the terms in each used part; a term's part is given by ``bits`` bits of its hash."""
+        part = lambda t: F.shiftright(t, first_bit).bitwiseAND(F.lit((1 << bits) - 1))
+        used = F.sort_array(F.filter(terms, lambda t: part(t) < PARTS))
+        return F.transform(F.array(used), lambda u: F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda k: F.transform(
+            F.array(F.filter(u, lambda t: part(t) == k)),
+            lambda c: F.when(F.size(c) > 0, F.shiftright(F.xxhash64(c), 32).cast("int")))[0]))[0]
 
     found = docs.withColumn(terms, _terms(F.col(text))).withColumn(terms, inside)
-    return found.withColumn(name, F.when(F.size(terms) == 0, F.array_repeat(whole, FAMILIES)).otherwise(
-        F.array(*map(component, PATTERNS)))).drop(terms)
+    parts = F.concat(*(deal(sum(DEALS[:k]), bits) for k, bits in enumerate(DEALS)))
+    return found.withColumn(name, F.transform(F.array(parts), lambda p: F.when(
+        F.exists(p, lambda x: x.isNotNull()), p).otherwise(F.array_repeat(whole, len(DEALS) * PARTS)))[0]).drop(terms)
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of equal components of two fingerprints."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / FAMILIES
+    """Share of equal components of two fingerprints among those that either has."""
+    equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    either = F.size(F.filter(F.zip_with(a, b, lambda x, y: F.coalesce(x, y)), lambda x: x.isNotNull()))
+    return equal / either
 
 
 def as_text(name: str) -> Column:
-    """A fingerprint as hexadecimal digits, eight for each component."""
-    return F.array_join(F.transform(name, lambda x: F.right(F.lpad(F.lower(F.hex(x)), 16, "0"), F.lit(8))), "")
+    """A fingerprint as hexadecimal digits, eight for each component; zeros stand for a missing one."""
+    return F.array_join(F.transform(name, lambda x: F.right(
+        F.lpad(F.lower(F.hex(F.coalesce(x, F.lit(0)))), 16, "0"), F.lit(8))), "")
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
