@@ -1,11 +1,13 @@
 """Random chart pages and lyrics blocks against what their generator put in."""
 import html as htmllib
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hitlex.functions import text as ft
-from hitlex.sources import html_dom
+from hitlex.sources import html_dom, pages
 
 import reference_impl as ref
 
@@ -46,3 +48,14 @@ def test_random_lyrics_cleanup_matches_python(spark):
     got = {r.b: r.c for r in df.select("b", ft.strip_page_boilerplate(F.col("b")).alias("c")).collect()}
     for b in blocks:
         assert got[b] == ref.clean(b), repr(b)
+
+
+def test_a_large_batch_of_pages_is_not_held_as_python_objects():
+    page = "<style></style><table><tr><td>" + "la la " * 300 + "</td></tr></table>"
+    batch = pa.array([page, None] * 4000)
+    tracemalloc.start()
+    texts = pages.styled_table_texts.func(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.to_pylist() == [["la la " * 300], None] * 4000
+    assert peak < 2 << 20
