@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlex.operators.joins import small_side
-from hitlex.plans import ingest, lexical
+from hitlex.operators.token_packs import packed_tokens, token_rows
+from hitlex.plans import ingest
 from hitlex.session import output_folder, saved
 from hitlex.sources import files
 from hitlex.sources import pages as sp
@@ -88,11 +89,11 @@ def token_stream_ingest(spark: SparkSession, source: str, folder: str | None = N
     """
     base = _base(spark, source, folder, "token_stream")
 
-    def one_copy(tokens: DataFrame) -> DataFrame:
-        return lexical.dedupe_tokens(tokens).drop("copies")
+    def rows(packed: DataFrame) -> DataFrame:
+        return token_rows(packed).drop("copies")
 
     _run_available(spark, source, "lyric_tokens", base, lambda batch: files.merge_rows(
-        saved(one_copy(batch)), base + "/tokens", ["fetch_id"], one_copy))
+        rows(saved(packed_tokens(batch))), base + "/tokens", ["fetch_id"], packed_tokens, stored=rows))
     return _stored(spark, base + "/tokens", st.LYRIC_TOKENS)
 
 
