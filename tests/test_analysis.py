@@ -45,6 +45,20 @@ def test_context_decides_between_readings(spark):
                    6: ("Tee", "tee", "noun")}
 
 
+def test_words_of_texts_stay_with_their_text(spark):
+    schema = "fetch_id long, token_pos int, word string, lemma string, pos_tag string"
+    context, forms = analysis.learn_readings(spark.createDataFrame([(1, 0, "tee", "tee", "noun")], schema))
+    texts = spark.createDataFrame([(9, 0, "Tee")], "fetch_id long, node_pos int, text string")
+    lex = spark.createDataFrame([("tee", "tee", "noun")], "form string, lemma string, pos_tag string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = analysis.analyse_texts(texts, context, forms, lex)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "hashpartitioning" not in plan
+
+
 def test_repeated_token_rows_count_once(spark):
     # Invented tokens: fetch 1 was written three times by an interrupted run.
     once = [(1, 0, "ma", "mina", "other"), (1, 1, "tee", "tegema", "verb"),
