@@ -1,4 +1,5 @@
 import glob
+import tempfile
 import time
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlex.llm.common import written
 from hitlex.session import saved
+from hitlex.sources.files import read_stored, write_table
 
 
 def shuffle_files(spark):
@@ -13,7 +15,11 @@ def shuffle_files(spark):
     return {file for folder in folders for file in glob.glob(f"{folder}/*/shuffle_*")}
 
 
-@pytest.mark.parametrize("store", [saved, written])
+def replaced(df):
+    return read_stored(df.sparkSession, write_table(df, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"))
+
+
+@pytest.mark.parametrize("store", [saved, written, replaced])
 def test_stored_tables_leave_no_shuffle_files(spark, store):
     before = shuffle_files(spark)
     counts = spark.range(1000).groupBy((F.col("id") % 7).alias("key")).agg(F.count("*").alias("n"))
