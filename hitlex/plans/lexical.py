@@ -288,14 +288,14 @@ def artist_vocabulary(sizes: DataFrame) -> DataFrame:
 def corpus_top_lemmas(tokens: DataFrame, lyric_pages: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` lower-cased lemmas found on the most distinct lyrics pages.
 
-    Tokens collapse to distinct ``(lemma, fetch_id)`` before they meet the
-    pages, so the join sees one row per lemma and fetch instead of one per token.
+    The lemmas of a fetch move as one list, and are counted once each page has every lemma once.
     """
     keep = (F.col("lemma").isNotNull() & (F.col("pos_tag") != "punct") & ft.has_letter("lemma")
             & ~ft.has_ascii_digit("lemma"))
-    per_fetch = tokens.filter(keep).select(F.lower("lemma").alias("lemma"), "fetch_id").distinct()
-    counts = (per_fetch.join(lyric_pages.select("fetch_id", "page_url"), "fetch_id")
-              .groupBy("lemma").agg(F.count_distinct("page_url").alias("n")))
+    found = fetch_terms(tokens.filter(keep).select("fetch_id", F.lower("lemma").alias("lemma")))
+    urls = lyric_pages.filter(F.col("page_url").isNotNull()).select("fetch_id", "page_url")
+    counts = (once_each(found.join(urls, "fetch_id").select("page_url", "terms"), ["page_url"])
+              .select(F.inline("terms")).groupBy("lemma").agg(F.count(F.lit(1)).alias("n")))
     return top_k(counts, [F.desc("n"), F.asc("lemma")], k, position="pos").select("pos", "lemma", "n")
 
 
