@@ -104,24 +104,21 @@ def content_terms(song_tokens: DataFrame, lang: str = "et") -> DataFrame:
 
 
 def content_terms_from(tokens: DataFrame, songs: DataFrame, lang: str = "et") -> DataFrame:
-    """:func:`content_terms` of the fetch-linked tokens, with the tokens first
-    reduced to the first token of each lemma per fetch.
+    """:func:`content_terms` of the fetch-linked tokens, with the lemmas of a fetch moved as one list.
 
     All tokens of a fetch meet the same song rows, so the first token by
     ``(year, rank, station_id, fetch_id, token_pos)`` is always a fetch's
-    first token of the lemma; reducing per fetch before the join (combined
-    map-side) gives the same rows and moves far fewer tokens.
+    first token of the lemma.
     """
     pos = F.col("pos_tag")
     keep = (~pos.isin("punct", "conj") & ~ft.has_ascii_digit("lemma")
             & (pos.isin("noun", "verb") | pos.contains("adj")))
-    per_fetch = keep_first(tokens.filter(keep), ["fetch_id", "lemma"], ["token_pos"], ["token_pos", "pos_tag"])
+    found = fetch_terms(tokens.filter(keep).select("fetch_id", "lemma", "token_pos", "pos_tag"))
     s = (songs.filter(F.col("doc_id").isNotNull() & (F.col("lang") == lang))
          .select(F.col("doc_id").alias("fetch_id"), "station_id", "year", "rank", "raw_entry", "title"))
-    first = keep_first(per_fetch.join(s, "fetch_id"), ["raw_entry", "lemma"],
-                       ["year", "rank", "station_id", "fetch_id", "token_pos"], ["pos_tag", "year", "title"])
-    return first.select("raw_entry", "lemma", "pos_tag", "year",
-                        ft.study_period("year").alias("period"), "title")
+    first = once_each(found.join(s, "fetch_id"), ["raw_entry"], ["year", "rank", "station_id", "fetch_id"])
+    return first.select("raw_entry", "year", "title", F.inline("terms")).select(
+        "raw_entry", "lemma", "pos_tag", "year", ft.study_period("year").alias("period"), "title")
 
 
 def term_pos_frequency(terms: DataFrame) -> DataFrame:

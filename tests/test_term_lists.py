@@ -30,7 +30,7 @@ def test_first_term_of_each_lemma_from_scattered_rows(spark, monkeypatch):
         repr((*key, *(value for _, value in order))) for key, order in best.items())
 
 
-@pytest.mark.parametrize("name", ["vocabulary_report", "artist_vocabulary", "corpus_top_lemmas"])
+@pytest.mark.parametrize("name", ["content_terms", "vocabulary_report", "artist_vocabulary", "corpus_top_lemmas"])
 def test_no_row_for_each_lemma_of_a_fetch_is_moved(spark, sf001, name):
     jobs_plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(fetch_id" in jobs_plan
