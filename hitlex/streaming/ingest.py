@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlex.operators.joins import small_side
-from hitlex.operators.token_packs import packed_tokens, token_rows
+from hitlex.operators.token_packs import gathered_parts, packed_tokens, token_rows
 from hitlex.plans import ingest
 from hitlex.session import output_folder, saved
 from hitlex.sources import files
@@ -85,15 +85,17 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def token_stream_ingest(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Stream analyser tokens into a table with one row per ``(fetch_id, token_pos)``.
 
-    The stream keeps no state: new tokens are merged with the stored ones of their fetches' buckets.
+    The stream keeps no state: new tokens are merged with the stored ones of their fetches' buckets.  Tokens
+    move once, packed, and copies are dropped where they are stored.
     """
     base = _base(spark, source, folder, "token_stream")
 
-    def rows(packed: DataFrame) -> DataFrame:
-        return token_rows(packed).drop("copies")
+    def pack(tokens: DataFrame) -> DataFrame:
+        return packed_tokens(tokens, gathered=False)
 
     _run_available(spark, source, "lyric_tokens", base, lambda batch: files.merge_rows(
-        rows(saved(packed_tokens(batch))), base + "/tokens", ["fetch_id"], packed_tokens, stored=rows))
+        saved(pack(batch)), base + "/tokens", ["fetch_id"], lambda parts: token_rows(gathered_parts(parts)).drop("copies"),
+        packing=(st.LYRIC_TOKENS, pack)))
     return _stored(spark, base + "/tokens", st.LYRIC_TOKENS)
 
 

@@ -185,6 +185,22 @@ def test_streamed_tokens_keep_the_same_copy_as_the_batch_job(spark, scratch):
     assert streamed.filter("token_pos = 0").first().word == "a"
 
 
+def test_streamed_tokens_move_once(spark, scratch, monkeypatch):
+    # Invented tokens: copies and missing values, spread over two runs, of which the second repeats some of the first.
+    rows = [(fetch, pos, "p", word, None, "noun") for fetch in (None, 1, 2, 3) for pos in (None, 0, 1) for word in ("b", None, "b")]
+    replace, moves = files._replace, []
+    def counted(df, *rest):
+        moves.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        replace(df, *rest)
+    monkeypatch.setattr(files, "_replace", counted)
+    for part in (rows[:20], rows[10:]):
+        spark.createDataFrame(part, st.LYRIC_TOKENS).repartition(3).write.mode("append").parquet(scratch + "/src/lyric_tokens.parquet")
+        streamed = streams.token_stream_ingest(spark, scratch + "/src", folder=scratch + "/tokens")
+    assert moves == [1, 1]
+    wanted = lexical.dedupe_tokens(spark.createDataFrame(rows, st.LYRIC_TOKENS)).select(streamed.columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, wanted.collect()))
+
+
 def _bucket_files(path):
     return {str(f.relative_to(path)) for f in pathlib.Path(path).glob("_bucket=*/part-*")}
 
