Move lists of lemmas once for songs with one fetch in report_all

Symptom: report_all moved each list of lemmas by fetch, and then once more for every song that has it.
Evidence: Over ten times sf0.1 the moves to songs wrote 188 MB for the content terms and 106 MB for the vocabulary report, of 659 MB in all. They are needed only to compare the fetches of a song that has several.
Fix: Songs with lyrics from one fetch take their terms where the lists are; the vocabulary report moves only their number. The other reports on content terms and vocabularies do the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 1209 s, shuffle 6.80 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5287 -> 5514 s, shuffle 40.47 -> 23.97 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 5.95 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -10,7 +10,7 @@ Distinct counts run as two-step aggregates, so a hot lemma such as ``ja``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlex.functions import text as ft
@@ -103,20 +103,27 @@ def content_terms(song_tokens: DataFrame, lang: str = "et") -> DataFrame:
                         ft.study_period("year").alias("period"), "title")
 
 
+def _only_fetch(*keys: str) -> Column:
+    """Whether a song has a single row, in a table with one row for each song and fetch of its lyrics."""
+    return F.count(F.lit(1)).over(Window.partitionBy(*keys)) == 1
+
+
 def content_terms_from(tokens: DataFrame, songs: DataFrame, lang: str = "et") -> DataFrame:
     """:func:`content_terms` of the fetch-linked tokens, with the lemmas of a fetch moved as one list.
 
     All tokens of a fetch meet the same song rows, so the first token by
     ``(year, rank, station_id, fetch_id, token_pos)`` is always a fetch's
-    first token of the lemma.
+    first token of the lemma.  Most songs have their lyrics from one fetch, and their lists don't move again.
     """
     pos = F.col("pos_tag")
     keep = (~pos.isin("punct", "conj") & ~ft.has_ascii_digit("lemma")
             & (pos.isin("noun", "verb") | pos.contains("adj")))
     found = fetch_terms(tokens.filter(keep).select("fetch_id", "lemma", "token_pos", "pos_tag"))
     s = (songs.filter(F.col("doc_id").isNotNull() & (F.col("lang") == lang))
-         .select(F.col("doc_id").alias("fetch_id"), "station_id", "year", "rank", "raw_entry", "title"))
-    first = once_each(found.join(s, "fetch_id"), ["raw_entry"], ["year", "rank", "station_id", "fetch_id"])
+         .groupBy(F.col("doc_id").alias("fetch_id"), "raw_entry")
+         .agg(F.min(F.struct("year", "rank", "station_id", "title")).alias("first"))
+         .select("fetch_id", "raw_entry", "first.*", _only_fetch("raw_entry").alias("alone")))
+    first = once_each(found.join(s, "fetch_id"), ["raw_entry"], ["year", "rank", "station_id", "fetch_id"], "alone")
     return first.select("raw_entry", "year", "title", F.inline("terms")).select(
         "raw_entry", "lemma", "pos_tag", "year", ft.study_period("year").alias("period"), "title")
 
@@ -225,14 +232,20 @@ def vocabulary_sizes(vocab_tokens: DataFrame, keys=("year", "title")) -> DataFra
 def vocabulary_sizes_from(tokens: DataFrame, songs: DataFrame, lang: str = "et", excluded_titles=(),
                           keys=("year", "title")) -> DataFrame:
     """:func:`vocabulary_sizes` of the fetch-linked tokens that :func:`vocabulary_tokens`
-    selects, with the lemmas of a fetch moved as one list."""
+    selects, with the lemmas of a fetch moved as one list.
+
+    The lists of a song move again only if it has lyrics from several fetches; otherwise their length does.
+    """
     keep = (F.col("pos_tag") != "punct") & F.col("lemma").isNotNull() & ~ft.has_ascii_digit("lemma")
     cond = F.col("doc_id").isNotNull() & (F.col("lang") == lang)
     if excluded_titles:
         cond = cond & ~F.col("title").isin(list(excluded_titles))
-    s = songs.filter(cond).select(F.col("doc_id").alias("fetch_id"), *keys).distinct()
-    found = fetch_terms(tokens.filter(keep).select("fetch_id", "lemma")).join(s, "fetch_id").select(*keys, "terms")
-    return once_each(found, keys).groupBy(*keys).agg(F.sum(F.size("terms")).alias("vocab_size"))
+    s = (songs.filter(cond).select(F.col("doc_id").alias("fetch_id"), *keys).distinct()
+         .select("fetch_id", *keys, _only_fetch(*keys).alias("alone")))
+    found = fetch_terms(tokens.filter(keep).select("fetch_id", "lemma")).join(s, "fetch_id").select(
+        *keys, F.when(F.col("alone"), F.size(F.array_distinct("terms.lemma"))).otherwise(0).alias("counted"),
+        F.when(F.col("alone"), F.slice("terms", 1, 0)).otherwise(F.col("terms")).alias("terms"))
+    return once_each(found, keys).groupBy(*keys).agg(F.sum(F.size("terms") + F.col("counted")).alias("vocab_size"))
 
 
 def _vocab_order(desc: bool = True):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hitlex import jobs
 from hitlex.operators import term_lists
 from hitlex.operators.term_lists import fetch_terms, once_each
+from hitlex.plans import lexical
+from hitlex.sources import tables as st
 
 
 def test_first_term_of_each_lemma_from_scattered_rows(spark, monkeypatch):
@@ -35,3 +37,32 @@ def test_no_row_for_each_lemma_of_a_fetch_is_moved(spark, sf001, name):
     jobs_plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(fetch_id" in jobs_plan
     assert not [line for line in jobs_plan.splitlines() if "hashpartitioning(fetch_id" in line and "lemma" in line]
+
+
+def test_songs_with_one_or_several_fetches_keep_their_terms(spark):
+    # Made-up songs and tokens: repeated rows, missing titles and lemmas, songs with several fetches and fetches with several songs.
+    rnd = random.Random(8)
+    songs = [(rnd.choice([1, 2]), rnd.choice([2001, 2002]), rnd.choice([1, 2]), None, f"entry {i % 9}", [None, "A", "B", "C"][i % 9 % 4], "x", "y", "s", "u",
+              rnd.choice([None, *range(8)]), 0, "", rnd.choice(["et", "et", "en"])) for i in range(30)]
+    tokens = [(rnd.choice([None, *range(10)]), rnd.choice([None, *range(6)]), "p", "w", rnd.choice(["a", "b", "c", "4", None]),
+               rnd.choice(["noun", "verb", "adj", "punct"])) for _ in range(300)]
+    songs = spark.createDataFrame(songs + songs[:5], st.SONGS)
+    tokens = spark.createDataFrame(tokens, st.LYRIC_TOKENS).repartition(5)
+    linked = lexical.link_tokens(tokens, songs)
+    for got, wanted in ((lexical.content_terms_from(tokens, songs), lexical.content_terms(linked)),
+                        (lexical.vocabulary_sizes_from(tokens, songs), lexical.vocabulary_sizes(lexical.vocabulary_tokens(linked)))):
+        assert sorted(map(str, got.collect())) == sorted(map(str, wanted.select(got.columns).collect())) != []
+
+
+def test_the_only_list_of_a_song_stays_where_it_is(spark):
+    lists = spark.createDataFrame([("s", True, [("a",), ("a",)]), (None, False, [("a",)]), (None, False, [("a",), ("b",)])],
+                                  "song string, alone boolean, terms array<struct<lemma string>>")
+    found = once_each(lists, ["song"], alone="alone")
+    assert sorted((str(row.song), len(row.terms)) for row in found.collect()) in ([("None", 0), ("None", 2), ("s", 1)], [("None", 1), ("None", 1), ("s", 1)])
+    moved = found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert len(moved) == 2 and "NOT alone" in moved[1]
+
+
+def test_songs_without_terms_stay(spark):
+    lists = spark.createDataFrame([("s", []), ("t", [])], "song string, terms array<struct<lemma string>>")
+    assert sorted(map(tuple, once_each(lists, ["song"]).collect())) == [("s", []), ("t", [])]
